@@ -98,6 +98,9 @@ def write_versions(df: DataFrame, root: str, version: str = "version", fmt: str
     )
 
 
+# Manifest times keep microseconds, so versions match their data exactly.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.TimestampType()),
@@ -112,17 +115,24 @@ def append_manifest(df: DataFrame, root: str, version: str = "version") -> DataF
     entries = with_version_id(df, version).groupBy(F.col(version).alias("version"), "version_id").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    entries.coalesce(1).write.mode("append").json(f"{root}/manifest")
+    entries.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
+        f"{root}/manifest")
     manifest = read_manifest(df.sparkSession, root)
     latest = manifest.groupBy().agg(F.max("version").alias("version")).join(manifest, "version")
-    latest.coalesce(1).write.mode("overwrite").json(f"{root}/latest")
+    latest.coalesce(1).write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
+        f"{root}/latest")
     return manifest
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every published version with its row count (empty before the first publication)."""
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/manifest").dropDuplicates(["version_id"])
+        return (
+            spark.read.schema(MANIFEST_SCHEMA)
+            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+            .json(f"{root}/manifest")
+            .dropDuplicates(["version_id"])
+        )
     except Exception:  # no manifest written yet
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
