@@ -114,8 +114,10 @@ def numbered(df: DataFrame, order: list) -> DataFrame:
     return df.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
-RACE_ORDER = ["location_name", "office_id", "district", F.col("votecount").desc_nulls_last(), "cand_order",
-              "full_name"]
+def race_order() -> list:
+    """Print order of regional race listings: place, office, district, votes descending, ballot order, name."""
+    return ["location_name", "office_id", "district", F.col("votecount").desc_nulls_last(), "cand_order",
+            "full_name"]
 
 
 def regional_city_races(spark: SparkSession, data_dir: str, region: list[str] | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def regional_city_races(spark: SparkSession, data_dir: str, region: list[str] |
     counties = read_table(spark, data_dir, "counties")
     placed = regional_city_matches(rows, read_table(spark, data_dir, "cities"), regional(counties, region))
     out = placed.select(*RACE_COLUMNS).distinct()
-    return numbered(out, RACE_ORDER).select("row_no", *RACE_COLUMNS)
+    return numbered(out, race_order()).select("row_no", *RACE_COLUMNS)
 
 
 def regional_school_races(spark: SparkSession, data_dir: str, region: list[str] | None = None) -> DataFrame:
@@ -133,13 +135,17 @@ def regional_school_races(spark: SparkSession, data_dir: str, region: list[str]
     counties = read_table(spark, data_dir, "counties")
     placed = regional_school_matches(rows, read_table(spark, data_dir, "schools"), regional(counties, region))
     out = placed.select(*RACE_COLUMNS).distinct()
-    return numbered(out, RACE_ORDER).select("row_no", *RACE_COLUMNS)
+    return numbered(out, race_order()).select("row_no", *RACE_COLUMNS)
 
 
 QUESTION_COLUMNS = ["office_id", "seatname", "district", "full_name", "votecount", "votepct_100",
                     "precinctsreporting", "precinctstotal", "location_name", "question_num", "question_title",
                     "question_body"]
-QUESTION_ORDER = ["location_name", "office_id", "district", F.col("full_name").desc_nulls_last()]
+
+
+def question_order() -> list:
+    """Print order of question listings: place, office, district, then Yes before No."""
+    return ["location_name", "office_id", "district", F.col("full_name").desc_nulls_last()]
 
 
 def _question_text(questions: DataFrame) -> DataFrame:
@@ -166,7 +172,7 @@ def city_questions(spark: SparkSession, data_dir: str, region: list[str] | None
         "left",
     ).select(placed["*"], q["question_num"], q["question_title"], q["question_body"])
     out = joined.select(*QUESTION_COLUMNS).distinct()
-    return numbered(out, QUESTION_ORDER).select("row_no", *QUESTION_COLUMNS)
+    return numbered(out, question_order()).select("row_no", *QUESTION_COLUMNS)
 
 
 def school_questions(spark: SparkSession, data_dir: str, region: list[str] | None = None) -> DataFrame:
@@ -179,7 +185,7 @@ def school_questions(spark: SparkSession, data_dir: str, region: list[str] | Non
     ).select(rows["*"], q["question_num"], q["question_title"], q["question_body"])
     placed = regional_school_matches(with_text, read_table(spark, data_dir, "schools"), regional(counties, region))
     out = placed.select(*QUESTION_COLUMNS).distinct()
-    return numbered(out, QUESTION_ORDER).select("row_no", *QUESTION_COLUMNS)
+    return numbered(out, question_order()).select("row_no", *QUESTION_COLUMNS)
 
 
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
