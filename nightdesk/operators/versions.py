@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 
 
@@ -133,7 +134,7 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
             .json(f"{root}/manifest")
             .dropDuplicates(["version_id"])
         )
-    except Exception:  # no manifest written yet
+    except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
@@ -145,11 +146,20 @@ def last_published(spark: SparkSession, root: str):
 
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None,
                    fmt: str = "parquet", **options: str) -> DataFrame:
-    """Published rows of the versions listed in the manifest (unlisted partial writes are ignored)."""
+    """Published rows of the versions listed in the manifest (unlisted partial writes are ignored).
+
+    With a ``schema``, a root where nothing was published yet reads as an
+    empty frame of that schema.
+    """
     reader = spark.read.format(fmt).options(**options).option("basePath", f"{root}/data")
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("version_id", T.StringType())]))
-    data = reader.load(f"{root}/data")
+    try:
+        data = reader.load(f"{root}/data")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     listed = read_manifest(spark, root).select("version_id")
     return data.join(F.broadcast(listed), "version_id", "left_semi").drop("version_id")
 

@@ -84,8 +84,7 @@ def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, r
     finally:
         projection.unpersist()
     schema = T.StructType([projection.schema[c] for c in projection.columns])
-    return read_published(spark, root, schema if fmt != "parquet" else None, fmt, **options).select(
-        *projection.columns)
+    return read_published(spark, root, schema, fmt, **options).select(*projection.columns)
 
 
 def _warn_invalid(versions: DataFrame, valid: DataFrame, job: str) -> None:
