@@ -35,17 +35,18 @@ def latest_feed_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame
     return sf.rows_of_round(rows, sf.latest_long_round(lines, feed))
 
 
-def contested(rows: DataFrame) -> DataFrame:
+def contested(rows: DataFrame, race: list[str] | None = None) -> DataFrame:
     """Races with a real contest: a write-in survives only in first place; one-row races go.
 
     Ranks are votes descending (null last), then ballot order, then name;
-    both windows share one partitioning by race.
+    both windows share one partitioning by race (``RACE`` unless given).
     """
+    race = race or RACE
     order = [F.col("votecount").desc_nulls_last(), F.col("cand_order"), F.col("full_name")]
-    w = Window.partitionBy(*RACE).orderBy(*order)
+    w = Window.partitionBy(*race).orderBy(*order)
     ranked = rows.withColumn("_rank", F.row_number().over(w))
     kept = ranked.where(~((F.col("full_name") == "WRITE-IN") & (F.col("_rank") > 1)))
-    kept = kept.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*RACE)))
+    kept = kept.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*race)))
     kept = kept.where(F.col("_n") > 1).withColumn("rank", F.row_number().over(w))
     return kept.drop("_rank", "_n")
 

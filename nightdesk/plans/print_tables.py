@@ -8,6 +8,7 @@ ordered window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from nightdesk.functions import formats as fm
 from nightdesk.operators.snapshots import latest_rows
 from nightdesk.plans.common import in_state
 from nightdesk.session import shared_dir
-from nightdesk.sources.sinks import write_print_table, write_text_report
+from nightdesk.sources.sinks import materialize, write_print_table, write_text_report
 from nightdesk.sources.tables import read_table, wire_results
 
 CHAMBERS = ["U.S. Senate", "U.S. House", "State Senate", "State House"]
@@ -225,7 +226,10 @@ SECTION_ORDER = ["PRESIDENT", *[c.upper() for c in CHAMBERS]]
 
 def topline_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Presidential totals and four chamber tallies with update times; written as one text file."""
-    latest = latest_rows(wire_results(spark, data_dir))
-    lines = topline_lines(latest, read_table(spark, data_dir, "holdovers"))
-    write_text_report(lines, out or shared_dir(spark, "print", "topline"), SECTION_ORDER)
+    # The pinned snapshot feeds six sections: compute it once.
+    latest = latest_rows(wire_results(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    target = out or shared_dir(spark, "print", "topline")
+    lines = materialize(topline_lines(latest, read_table(spark, data_dir, "holdovers")), f"{target}/_lines")
+    latest.unpersist()
+    write_text_report(lines, f"{target}/text", SECTION_ORDER)
     return lines

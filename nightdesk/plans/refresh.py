@@ -95,7 +95,7 @@ def _warn_invalid(versions: DataFrame, valid: DataFrame, job: str) -> None:
 
 def national_results_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish national and state results per snapshot when they change; a snapshot needs a national row."""
-    proj = national_projection(wire_results(spark, data_dir))
+    proj = national_projection(wire_results(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     valid = proj.groupBy("version").agg(F.bool_or(F.col("level") == "national").alias("ok")).where("ok").select(
         "version")
     _warn_invalid(proj.select("version").distinct(), valid, "national_results_refresh")

@@ -8,6 +8,7 @@ versions whose rows have all landed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,7 @@ def _id(col: str):
 def land_wire(wire: DataFrame, root: str) -> None:
     """Land wire snapshots: one partition per snapshot (repeats once), then one marker per snapshot."""
     rows = wire.dropDuplicates(["snapshot_at", "id"]).withColumn("snapshot_id", _id("snapshot_at"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (
         rows.repartition("snapshot_id")
         .write.mode("overwrite")
@@ -43,6 +45,7 @@ def land_wire(wire: DataFrame, root: str) -> None:
     markers = rows.groupBy("snapshot_at", "snapshot_id").agg(F.count(F.lit(1)).alias("rows"))
     markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
         f"{root}/_landed")
+    rows.unpersist()
 
 
 def landed_wire(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +61,7 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
     A round is landed whole, after all of its files were fetched.
     """
     rows = lines.dropDuplicates(["fetched_at", "feed", "line_no"]).withColumn("round_id", _id("fetched_at"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (
         rows.repartition("round_id")
         .write.mode("overwrite")
@@ -68,6 +72,7 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
     markers = rows.groupBy("fetched_at", "round_id").agg(F.count(F.lit(1)).alias("rows"))
     markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
         f"{root}/_landed")
+    rows.unpersist()
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:

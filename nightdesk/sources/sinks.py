@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table under ``path`` and return it read back.
+
+    This cuts the lineage: later writers and readers start from the stored
+    rows instead of recomputing them.  ``path`` should be in the cluster's
+    shared folder.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_print_table(table: DataFrame, path: str, sep: str = ";") -> None:
     """A numbered table as ``sep``-separated text with a header, in ``row_no`` order."""
     cols = [c for c in table.columns if c != "row_no"]
