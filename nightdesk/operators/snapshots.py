@@ -14,8 +14,13 @@ UNIT = ["raceid", "level", "reportingunitid"]
 
 
 def distinct_rows(wire: DataFrame) -> DataFrame:
-    """Every snapshot with its repeated rows kept once."""
-    return wire.dropDuplicates(["snapshot_at", "id"])
+    """Every snapshot with its repeated rows kept once.
+
+    Repeats are exact copies, so removing identical rows is the same as
+    keeping one row per ``(snapshot_at, id)``; it also plans as a hash
+    aggregate, where keeping the first of each key would need a sort.
+    """
+    return wire.distinct()
 
 
 def latest_snapshot(wire: DataFrame, version: str = "snapshot_at") -> DataFrame:
@@ -30,17 +35,18 @@ def latest_snapshot(wire: DataFrame, version: str = "snapshot_at") -> DataFrame:
 
 def latest_rows(wire: DataFrame) -> DataFrame:
     """The newest snapshot with one row per id."""
-    return latest_snapshot(wire).dropDuplicates(["id"])
+    return latest_snapshot(wire).distinct()
 
 
 def latest_unit_rows(wire: DataFrame, unit: list[str] | None = None) -> DataFrame:
     """The newest snapshot, one row per id, hash-partitioned by reporting unit.
 
-    Repeats share their unit, so removing them inside the unit partitioning
-    lets the later per-unit windows and aggregates reuse the same shuffle.
+    Repeats are exact copies and share their unit, so removing them inside
+    the unit partitioning lets the later per-unit windows and aggregates
+    reuse the same shuffle.
     """
     unit = unit or UNIT
-    return latest_snapshot(wire).repartition(*unit).dropDuplicates([*unit, "id"])
+    return latest_snapshot(wire).repartition(*unit).distinct()
 
 
 def version_sequence(df: DataFrame, version: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Data is written first, partitioned by version (a rerun replaces a version's
 partition instead of appending), and a small marker row per complete version
-is appended afterwards.  Streams watch the markers, so they only ever see
+is appended afterwards.  Rows are not gathered by version before writing: a
+version is written by every task that holds some of it, so one big snapshot
+never lands in a single task.  Streams watch the markers, so they only ever see
 versions whose rows have all landed.
 """
 
@@ -33,10 +35,10 @@ def _id(col: str):
 
 def land_wire(wire: DataFrame, root: str) -> None:
     """Land wire snapshots: one partition per snapshot (repeats once), then one marker per snapshot."""
-    rows = wire.dropDuplicates(["snapshot_at", "id"]).withColumn("snapshot_id", _id("snapshot_at"))
+    rows = wire.distinct().withColumn("snapshot_id", _id("snapshot_at"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (
-        rows.repartition("snapshot_id")
+        rows.sortWithinPartitions("snapshot_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_id")
@@ -60,10 +62,10 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
 
     A round is landed whole, after all of its files were fetched.
     """
-    rows = lines.dropDuplicates(["fetched_at", "feed", "line_no"]).withColumn("round_id", _id("fetched_at"))
+    rows = lines.select("fetched_at", "feed", "line_no", "line").distinct().withColumn("round_id", _id("fetched_at"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (
-        rows.repartition("round_id")
+        rows.sortWithinPartitions("round_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("round_id")

@@ -54,8 +54,12 @@ class DecodedFeed(NamedTuple):
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(fetched_at, feed, line_no)``; a re-delivered file counts once."""
-    return lines.dropDuplicates(["fetched_at", "feed", "line_no"])
+    """One row per ``(fetched_at, feed, line_no)``; a re-delivered file counts once.
+
+    Re-delivered lines are exact copies, so identical rows are removed (a
+    hash aggregate over the four columns).
+    """
+    return lines.select("fetched_at", "feed", "line_no", "line").distinct()
 
 
 def _text_field(parts: Column, i: int) -> Column:
