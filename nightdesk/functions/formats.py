@@ -54,9 +54,13 @@ def reporting_fraction(reporting, total) -> Column:
 
 
 def precinct_line(reporting, total) -> Column:
-    """``1,234 of 4,110 precincts (30%)``; null when the total is 0 or a count is missing."""
+    """``1,234 of 4,110 precincts (30%)``; null when the total is 0 or a count is missing.
+
+    The share is ``100 * r / t`` evaluated left to right and rounded half to
+    even, so 3 of 40 prints 8%.
+    """
     r, t = _c(reporting), _c(total)
-    share = F.rint(F.lit(100.0) * (r.cast("double") / t.cast("double"))).cast("long")
+    share = F.rint((F.lit(100.0) * r.cast("double")) / t.cast("double")).cast("long")
     return F.when(
         r.isNotNull() & t.isNotNull() & (t != 0),
         F.format_string("%s of %s precincts (%d%%)", count_text(r), count_text(t), share),

@@ -118,3 +118,8 @@ def test_legislative_heading(spark):
                                "s string, w boolean")
     got = [r[0] for r in df.select(hd.legislative_heading("s", F.col("w"))).collect()]
     assert got == ["U.S. Senator", "District 1", "Odd"]
+
+
+def test_precinct_share_is_computed_left_to_right(spark):
+    got = one(spark, fm.precinct_line("r", "t"), [(3, 40), (1, 8)], "r long, t long")
+    assert got == ["3 of 40 precincts (8%)", "1 of 8 precincts (12%)"]
