@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 UNIT = ["raceid", "level", "reportingunitid"]
 
 
-def distinct_rows(wire: DataFrame) -> DataFrame:
-    """Every snapshot with its repeated rows kept once.
+def _keep(wire: DataFrame, columns: list[str] | None, keys: list[str]) -> DataFrame:
+    """Project to ``columns`` (always with the row keys), so only those columns are read."""
+    if columns is None:
+        return wire
+    return wire.select(*keys, *[c for c in columns if c not in keys])
+
+
+def distinct_rows(wire: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Every snapshot with its repeated rows kept once, optionally projected to ``columns``.
 
     Repeats are exact copies, so removing identical rows is the same as
-    keeping one row per ``(snapshot_at, id)``; it also plans as a hash
-    aggregate, where keeping the first of each key would need a sort.
+    keeping one row per ``(snapshot_at, id)``, also after a projection that
+    keeps both keys.  It plans as a hash aggregate, where keeping the first
+    row of each key would need a sort.
     """
-    return wire.distinct()
+    return _keep(wire, columns, ["snapshot_at", "id"]).distinct()
 
 
 def latest_snapshot(wire: DataFrame, version: str = "snapshot_at") -> DataFrame:
@@ -33,12 +41,13 @@ def latest_snapshot(wire: DataFrame, version: str = "snapshot_at") -> DataFrame:
     return wire.where(F.col(version) == newest)
 
 
-def latest_rows(wire: DataFrame) -> DataFrame:
-    """The newest snapshot with one row per id."""
-    return latest_snapshot(wire).distinct()
+def latest_rows(wire: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The newest snapshot with one row per id, optionally projected to ``columns`` (plus id)."""
+    return _keep(latest_snapshot(wire), columns, ["id"]).distinct()
 
 
-def latest_unit_rows(wire: DataFrame, unit: list[str] | None = None) -> DataFrame:
+def latest_unit_rows(wire: DataFrame, unit: list[str] | None = None,
+                     columns: list[str] | None = None) -> DataFrame:
     """The newest snapshot, one row per id, hash-partitioned by reporting unit.
 
     Repeats are exact copies and share their unit, so removing them inside
@@ -46,7 +55,7 @@ def latest_unit_rows(wire: DataFrame, unit: list[str] | None = None) -> DataFram
     reuse the same shuffle.
     """
     unit = unit or UNIT
-    return latest_snapshot(wire).repartition(*unit).distinct()
+    return _keep(latest_snapshot(wire), columns, ["id", *unit]).repartition(*unit).distinct()
 
 
 def version_sequence(df: DataFrame, version: str) -> DataFrame:

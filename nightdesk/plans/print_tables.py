@@ -20,6 +20,9 @@ from nightdesk.sources.sinks import materialize, write_print_table, write_text_r
 from nightdesk.sources.tables import read_table, wire_results
 
 CHAMBERS = ["U.S. Senate", "U.S. House", "State Senate", "State House"]
+# Columns the print products read from the pinned snapshot.
+PRINT_COLUMNS = ["officename", "level", "statepostal", "statename", "fipscode", "reportingunitname", "party", "last",
+                 "polid", "votecount", "votepct", "electwon", "winner", "precinctsreportingpct", "lastupdated"]
 PARTY_A, PARTY_B = "Dem", "GOP"
 
 
@@ -65,7 +68,8 @@ def format_county_table(table: DataFrame) -> DataFrame:
 def county_table(spark: SparkSession, data_dir: str, office: str = "President", statename: str | None = None,
                  out: str | None = None) -> DataFrame:
     """One state's county results for one office, with a total row; written as a ``;`` table."""
-    latest = in_state(latest_rows(wire_results(spark, data_dir)), read_table(spark, data_dir, "counties"), statename)
+    latest = in_state(latest_rows(wire_results(spark, data_dir), PRINT_COLUMNS), read_table(spark, data_dir, "counties"),
+                      statename)
     table = format_county_table(county_table_rows(latest, office))
     write_print_table(table, out or shared_dir(spark, "print", "county_table"))
     return table
@@ -131,7 +135,7 @@ def format_electoral_table(table: DataFrame) -> DataFrame:
 
 def electoral_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Presidential results by state with electoral votes and a total row; written as a ``;`` table."""
-    latest = latest_rows(wire_results(spark, data_dir))
+    latest = latest_rows(wire_results(spark, data_dir), PRINT_COLUMNS)
     table = format_electoral_table(electoral_table_rows(latest, read_table(spark, data_dir, "states")))
     write_print_table(table, out or shared_dir(spark, "print", "electoral_table"))
     return table
@@ -171,7 +175,7 @@ def chamber_balance_rows(latest: DataFrame, holdovers: DataFrame) -> DataFrame:
 
 def chamber_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats per party per chamber: called winners of the newest snapshot plus holdover seats."""
-    latest = latest_rows(wire_results(spark, data_dir))
+    latest = latest_rows(wire_results(spark, data_dir), PRINT_COLUMNS)
     return chamber_balance_rows(latest, read_table(spark, data_dir, "holdovers"))
 
 
@@ -227,7 +231,7 @@ SECTION_ORDER = ["PRESIDENT", *[c.upper() for c in CHAMBERS]]
 def topline_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Presidential totals and four chamber tallies with update times; written as one text file."""
     # The pinned snapshot feeds six sections: compute it once.
-    latest = latest_rows(wire_results(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = latest_rows(wire_results(spark, data_dir), PRINT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     target = out or shared_dir(spark, "print", "topline")
     lines = materialize(topline_lines(latest, read_table(spark, data_dir, "holdovers")), f"{target}/_lines")
     latest.unpersist()

@@ -35,10 +35,13 @@ def rank_candidates(latest: DataFrame) -> DataFrame:
 
 def candidate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank candidates within every race and reporting unit of the newest snapshot."""
-    ranked = rank_candidates(latest_unit_rows(wire_results(spark, data_dir)))
+    ranked = rank_candidates(latest_unit_rows(wire_results(spark, data_dir), columns=["polid", "votecount", "winner"]))
     return ranked.select("id", "raceid", "level", "reportingunitid", "polid", "votecount", "winner", "rank")
 
 
+TALLY_COLUMNS = ["polid", "votecount", "votepct", "winner"]
+
+
 def _top_two(latest: DataFrame) -> DataFrame:
     """Per unit: the two leading candidates by votes (then polid) and the unit's total."""
     w = Window.partitionBy(*UNIT).orderBy(F.col("votecount").desc(), F.col("polid"))
@@ -63,7 +66,7 @@ def _top_two(latest: DataFrame) -> DataFrame:
 
 def unit_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leader, runner-up, margins and status for every race and unit of the newest snapshot."""
-    top = _top_two(latest_unit_rows(wire_results(spark, data_dir)))
+    top = _top_two(latest_unit_rows(wire_results(spark, data_dir), columns=TALLY_COLUMNS))
     status = (
         F.when(F.col("max_votes") == 0, F.lit("no-votes"))
         .when(F.col("has_runner").isNotNull() & (F.col("leader_votes") == F.col("runner_votes")), F.lit("even"))
@@ -96,7 +99,7 @@ def margin_band(margin, cuts=MARGIN_CUTS, no_votes=None):
 
 def margin_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin band of the leader in every race and unit of the newest snapshot (shares of the unit total)."""
-    top = _top_two(latest_unit_rows(wire_results(spark, data_dir)))
+    top = _top_two(latest_unit_rows(wire_results(spark, data_dir), columns=TALLY_COLUMNS))
     total = F.col("total_votes")
     share1 = F.col("leader_votes") / total
     share2 = F.coalesce(F.col("runner_votes"), F.lit(0)) / total
@@ -114,7 +117,9 @@ def margin_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The called winner of every race: from national rows where the race has them, else state rows."""
-    rows = latest_rows(wire_results(spark, data_dir)).where(F.col("level").isin("state", "national"))
+    rows = latest_rows(wire_results(spark, data_dir),
+                       ["raceid", "level", "polid", "winner", "statepostal", "officename", "seatname"]).where(
+        F.col("level").isin("state", "national"))
     nat = F.col("level") == "national"
     called = F.coalesce(F.col("winner"), F.lit(False))
     agg = rows.groupBy("raceid").agg(
@@ -149,7 +154,7 @@ def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_overrides(spark: SparkSession, data_dir: str, clear: bool = True,
                    manual_winners: list[str] | None = None) -> DataFrame:
     """Clear the wire's calls and/or mark manual winners by exact last name."""
-    latest = latest_rows(wire_results(spark, data_dir))
+    latest = latest_rows(wire_results(spark, data_dir), ["last", "winner", "electwon"])
     return override_calls(latest, clear, manual_winners).select("id", "last", "winner", "manual_winner", "electwon")
 
 
@@ -195,7 +200,8 @@ def spot_check(spark: SparkSession, data_dir: str, last: str | None = None) -> D
     """One named candidate's top-level row of the newest snapshot (default: the presidential Dem)."""
     wire = wire_results(spark, data_dir)
     name = F.lit(last) if last is not None else latest_dem_last(wire)
-    rows = latest_rows(wire).where(F.col("last") == name)
+    rows = latest_rows(wire, ["last", "officename", "level", "raceid", "reportingunitid", "votecount",
+                              "votepct"]).where(F.col("last") == name)
     return (
         rows.orderBy(_level_rank(), "raceid", "reportingunitid")
         .limit(1)
@@ -208,7 +214,7 @@ def spot_check(spark: SparkSession, data_dir: str, last: str | None = None) -> D
 
 def percent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print formats of share, votes and electoral votes for every row of the newest snapshot."""
-    latest = latest_rows(wire_results(spark, data_dir))
+    latest = latest_rows(wire_results(spark, data_dir), ["votepct", "votecount", "electwon"])
     return latest.select(
         "id",
         fm.pct_whole("votepct").alias("pct_whole"),
@@ -250,7 +256,7 @@ DISTRICT_NUMBER = r"District (\d+)([A-Za-z]*)"
 
 def district_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order district races numerically (2 before 10), then by suffix, within state and office."""
-    rows = latest_rows(wire_results(spark, data_dir)).where(
+    rows = latest_rows(wire_results(spark, data_dir), ["raceid", "level", "statepostal", "officename", "seatname"]).where(
         (F.col("level") == "state") & F.col("officename").isin(DISTRICT_OFFICES)
     )
     races = rows.groupBy("raceid").agg(
@@ -279,7 +285,7 @@ def district_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's state-level count against the sum of its county rows (levels never mixed)."""
-    latest = latest_rows(wire_results(spark, data_dir))
+    latest = latest_rows(wire_results(spark, data_dir), ["raceid", "polid", "statepostal", "level", "votecount"])
     state = F.col("level") == "state"
     county = F.col("level") == "county"
     agg = latest.where(state | county).groupBy("raceid", "polid", "statepostal").agg(
