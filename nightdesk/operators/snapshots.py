@@ -82,16 +82,23 @@ def same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def keyed_changes(df: DataFrame, version: str, keys: list[str], values: list[str]) -> DataFrame:
+def keyed_changes(df: DataFrame, version: str, keys: list[str], values: list[str],
+                  versions: DataFrame | None = None) -> DataFrame:
     """Compare consecutive versions by key.
 
     ``df`` must hold at most one row per ``(version, *keys)``.  The result has
     one row per key and later version for keys that were added, removed or
-    whose values differ (nulls equal), with ``change`` and the old and new
-    values.  One shuffle by key; each key's history is short (one row per
-    version), so the window never holds a large group.
+    whose values differ (nulls equal), with ``change``, the preceding version
+    (``prev_version``) and the old and new values.
+
+    One shuffle by key and one pass over it: each row emits its own change
+    (added or changed, against the key's previous row) and, when the key is
+    missing from the next version, the removal.  A key's history is one row
+    per version, so no window holds a large group.  ``versions`` may be given
+    as a small frame of every version (a one-column scan of the source);
+    otherwise it is derived from ``df``.
     """
-    seq = version_sequence(df, version)
+    seq = version_sequence(versions if versions is not None else df, version)
     w = Window.partitionBy(*keys).orderBy(version)
     cur = df.select(
         version,
@@ -101,28 +108,42 @@ def keyed_changes(df: DataFrame, version: str, keys: list[str], values: list[str
         F.lead(version).over(w).alias("_key_next"),
         *[F.lag(v).over(w).alias(f"_old_{v}") for v in values],
     ).join(F.broadcast(seq), version)
-    # Present now: changed when the key was in the previous version, else added.
     in_prev = same(F.col("_key_prev"), F.col("prev_version")) & F.col("prev_version").isNotNull()
     differs = F.lit(False)
     for v in values:
         differs = differs | ~same(F.col(v), F.col(f"_old_{v}"))
-    present = cur.where(F.col("prev_version").isNotNull()).select(
-        version,
-        "prev_version",
-        *keys,
-        F.when(~in_prev, F.lit("added")).when(differs, F.lit("changed")).alias("change"),
-        *[F.when(in_prev, F.col(f"_old_{v}")).alias(f"old_{v}") for v in values],
-        *[F.col(v).alias(f"new_{v}") for v in values],
-    ).where(F.col("change").isNotNull())
-    # Gone next time: the key has no row in the successor version.
-    gone = cur.where(
-        F.col("next_version").isNotNull() & ~same(F.col("_key_next"), F.col("next_version"))
-    ).select(
-        F.col("next_version").alias(version),
-        F.col(version).alias("prev_version"),
+    own = F.when(F.col("prev_version").isNull(), F.lit(None)).when(~in_prev, F.lit("added")).when(
+        differs, F.lit("changed"))
+    gone = F.col("next_version").isNotNull() & ~same(F.col("_key_next"), F.col("next_version"))
+    record = [
+        ("change", "string"),
+        ("at", df.schema[version].dataType.simpleString()),
+        ("prev", df.schema[version].dataType.simpleString()),
+        *[(f"old_{v}", df.schema[v].dataType.simpleString()) for v in values],
+        *[(f"new_{v}", df.schema[v].dataType.simpleString()) for v in values],
+    ]
+
+    def struct(change, at, prev, old, new):
+        fields = [change.alias("change"), at.alias("at"), prev.alias("prev")]
+        fields += [o.alias(f"old_{v}") for v, o in zip(values, old)]
+        fields += [n.alias(f"new_{v}") for v, n in zip(values, new)]
+        return F.struct(*fields)
+
+    nulls = [F.lit(None).cast(t) for _, t in record[3 + len(values):]]
+    own_rec = struct(
+        own, F.col(version), F.col("prev_version"),
+        [F.when(in_prev, F.col(f"_old_{v}")) for v in values], [F.col(v) for v in values],
+    )
+    gone_rec = struct(F.lit("removed"), F.col("next_version"), F.col(version), [F.col(v) for v in values], nulls)
+    events = F.filter(
+        F.array(F.when(own.isNotNull(), own_rec), F.when(gone, gone_rec)), lambda e: e.isNotNull()
+    )
+    exploded = cur.select(*keys, F.explode(events).alias("_e"))
+    return exploded.select(
+        F.col("_e.at").alias(version),
+        F.col("_e.prev").alias("prev_version"),
         *keys,
-        F.lit("removed").alias("change"),
-        *[F.col(v).alias(f"old_{v}") for v in values],
-        *[F.lit(None).cast(df.schema[v].dataType).alias(f"new_{v}") for v in values],
+        F.col("_e.change").alias("change"),
+        *[F.col(f"_e.old_{v}").alias(f"old_{v}") for v in values],
+        *[F.col(f"_e.new_{v}").alias(f"new_{v}") for v in values],
     )
-    return present.unionByName(gone)

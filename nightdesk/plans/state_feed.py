@@ -137,13 +137,17 @@ def measure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result keys whose counts changed between consecutive fetch rounds (or that came or went).
 
     Rows are hash-partitioned by key once; the per-round maximum and the
-    per-key history window both reuse that partitioning.
+    per-key history window both reuse that partitioning.  Rounds are the
+    distinct ``fetched_at`` values of the table.
     """
-    rows = parsed_rows(spark, data_dir).repartition(*MEASURE_KEY)
+    lines = sos_lines(spark, data_dir)
+    # A re-delivered line repeats its values, so the per-round maximum needs no de-duplication first.
+    rows = sf.decode_state_feed(lines, dedupe=False).rows.repartition(*MEASURE_KEY)
     per_round = rows.groupBy("fetched_at", *MEASURE_KEY).agg(
         F.max("votecount").alias("votecount"), F.max("precinctsreporting").alias("precinctsreporting")
     )
-    changes = keyed_changes(per_round, "fetched_at", MEASURE_KEY, ["votecount", "precinctsreporting"])
+    changes = keyed_changes(per_round, "fetched_at", MEASURE_KEY, ["votecount", "precinctsreporting"],
+                            versions=lines.select("fetched_at"))
     return changes.select(
         "fetched_at", *MEASURE_KEY, "change",
         "old_votecount", "new_votecount", "old_precinctsreporting", "new_precinctsreporting",

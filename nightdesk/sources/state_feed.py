@@ -72,9 +72,14 @@ def _count_field(parts: Column, i: int) -> Column:
     return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast("bigint"))
 
 
-def decode_state_feed(lines: DataFrame) -> DecodedFeed:
-    """Split raw lines into typed result rows and quarantined malformed lines."""
-    decoded = distinct_lines(lines).select(
+def decode_state_feed(lines: DataFrame, dedupe: bool = True) -> DecodedFeed:
+    """Split raw lines into typed result rows and quarantined malformed lines.
+
+    ``dedupe=False`` skips removing re-delivered lines, for callers whose
+    aggregates are unchanged by exact repeats.
+    """
+    source = distinct_lines(lines) if dedupe else lines
+    decoded = source.select(
         "fetched_at",
         "feed",
         "line_no",
