@@ -60,7 +60,7 @@ def precinct_line(reporting, total) -> Column:
     even, so 3 of 40 prints 8%.
     """
     r, t = _c(reporting), _c(total)
-    share = F.rint((F.lit(100.0) * r.cast("double")) / t.cast("double")).cast("long")
+    share = F.rint(F.try_divide(F.lit(100.0) * r.cast("double"), t.cast("double"))).cast("long")
     return F.when(
         r.isNotNull() & t.isNotNull() & (t != 0),
         F.format_string("%s of %s precincts (%d%%)", count_text(r), count_text(t), share),

@@ -85,11 +85,17 @@ def with_version_id(df: DataFrame, version: str = "version") -> DataFrame:
 
 
 def write_versions(df: DataFrame, root: str, version: str = "version", fmt: str = "parquet",
-                   **options: str) -> None:
-    """Write each version into its own partition; a rerun replaces, never appends."""
+                   single_file: bool = False, **options: str) -> None:
+    """Write each version into its own partition; a rerun replaces, never appends.
+
+    With ``single_file`` each version is gathered into one file (for feeds
+    consumed as one download, such as a CSV); otherwise every task writes its
+    share of each version, so a large version never lands in one task.
+    """
+    rows = with_version_id(df, version)
+    rows = rows.repartition("version_id") if single_file else rows.sortWithinPartitions("version_id")
     (
-        with_version_id(df, version)
-        .repartition("version_id")
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
@@ -165,11 +171,11 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType | None =
 
 
 def publish(df: DataFrame, root: str, version: str = "version", fmt: str = "parquet",
-            **options: str) -> DataFrame:
+            single_file: bool = False, **options: str) -> DataFrame:
     """Write the versions in ``df`` and then record them in the manifest."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_versions(df, root, version, fmt, **options)
+        write_versions(df, root, version, fmt, single_file, **options)
         return append_manifest(df.select(version), root, version)
     finally:
         df.unpersist()

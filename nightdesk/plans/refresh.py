@@ -69,7 +69,7 @@ def county_projection(wire: DataFrame) -> DataFrame:
 
 
 def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, root: str,
-                  fmt: str = "parquet", **options: str) -> DataFrame:
+                  fmt: str = "parquet", single_file: bool = False, **options: str) -> DataFrame:
     """Publish the valid versions of a projection that differ from the previous valid one.
 
     ``valid`` is a small frame of the versions that passed the gate.  Returns
@@ -80,7 +80,7 @@ def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, r
     try:
         decisions = publish_decisions(projection, "version", compare, valid)
         chosen = published_rows(projection, "version", decisions)
-        publish(chosen, root, "version", fmt, **options)
+        publish(chosen, root, "version", fmt, single_file, **options)
     finally:
         projection.unpersist()
     schema = T.StructType([projection.schema[c] for c in projection.columns])
@@ -268,7 +268,7 @@ def president_precinct_refresh(spark: SparkSession, data_dir: str, parties: tupl
     valid = out.select("version").distinct()
     key = ["county_id_sos", "precinct_id", "office_id", "full_name"]
     return gated_publish(out, [*key, "votecount"], valid, root or shared_dir(spark, "published", "president_precinct"),
-                         fmt="csv", header="true", timestampFormat=CSV_TIMESTAMP_FORMAT)
+                         fmt="csv", single_file=True, header="true", timestampFormat=CSV_TIMESTAMP_FORMAT)
 
 
 MAP_FEED_COLUMNS = ["version", "officename", "precinct_id", "full_name", "party", "votecount", "votepct", "level",
@@ -307,7 +307,7 @@ def precinct_map_feed(spark: SparkSession, data_dir: str, root: str | None = Non
     try:
         decisions = publish_decisions(spark_rows, "version", compare, valid)
         chosen = published_rows(spark_rows, "version", decisions).select(*MAP_FEED_COLUMNS)
-        publish(chosen, root, "version", "csv", header="true", compression="gzip",
+        publish(chosen, root, "version", "csv", True, header="true", compression="gzip",
                 timestampFormat=CSV_TIMESTAMP_FORMAT)
     finally:
         spark_rows.unpersist()

@@ -101,8 +101,8 @@ def margin_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin band of the leader in every race and unit of the newest snapshot (shares of the unit total)."""
     top = _top_two(latest_unit_rows(wire_results(spark, data_dir), columns=TALLY_COLUMNS))
     total = F.col("total_votes")
-    share1 = F.col("leader_votes") / total
-    share2 = F.coalesce(F.col("runner_votes"), F.lit(0)) / total
+    share1 = F.try_divide(F.col("leader_votes").cast("double"), total)
+    share2 = F.try_divide(F.coalesce(F.col("runner_votes"), F.lit(0)).cast("double"), total)
     margin = F.when(total != 0, share1 - share2)
     return top.select(
         *UNIT,

@@ -10,7 +10,6 @@ versions whose rows have all landed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +32,22 @@ def _id(col: str):
     return F.format_string("%020d", F.unix_micros(col))
 
 
+def _append_markers(spark: SparkSession, root: str, key: str, time_col: str, batch_versions: DataFrame) -> None:
+    """Count the landed rows of this batch's versions from the written partitions, then append markers.
+
+    Only the partition column is read, so the count comes from file
+    metadata rather than a second pass over the rows.
+    """
+    written = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data").select(key)
+    ids = batch_versions.distinct().select(_id(time_col).alias(key), time_col)
+    markers = written.join(F.broadcast(ids), key).groupBy(time_col, key).agg(F.count(F.lit(1)).alias("rows"))
+    markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
+        f"{root}/_landed")
+
+
 def land_wire(wire: DataFrame, root: str) -> None:
     """Land wire snapshots: one partition per snapshot (repeats once), then one marker per snapshot."""
     rows = wire.distinct().withColumn("snapshot_id", _id("snapshot_at"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (
         rows.sortWithinPartitions("snapshot_id")
         .write.mode("overwrite")
@@ -44,10 +55,7 @@ def land_wire(wire: DataFrame, root: str) -> None:
         .partitionBy("snapshot_id")
         .parquet(f"{root}/data")
     )
-    markers = rows.groupBy("snapshot_at", "snapshot_id").agg(F.count(F.lit(1)).alias("rows"))
-    markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
-        f"{root}/_landed")
-    rows.unpersist()
+    _append_markers(wire.sparkSession, root, "snapshot_id", "snapshot_at", wire.select("snapshot_at"))
 
 
 def landed_wire(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +71,6 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
     A round is landed whole, after all of its files were fetched.
     """
     rows = lines.select("fetched_at", "feed", "line_no", "line").distinct().withColumn("round_id", _id("fetched_at"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (
         rows.sortWithinPartitions("round_id")
         .write.mode("overwrite")
@@ -71,10 +78,7 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
         .partitionBy("round_id")
         .parquet(f"{root}/data")
     )
-    markers = rows.groupBy("fetched_at", "round_id").agg(F.count(F.lit(1)).alias("rows"))
-    markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
-        f"{root}/_landed")
-    rows.unpersist()
+    _append_markers(lines.sparkSession, root, "round_id", "fetched_at", lines.select("fetched_at"))
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
