@@ -45,7 +45,7 @@ def contested(rows: DataFrame, race: list[str] | None = None) -> DataFrame:
     order = [F.col("votecount").desc_nulls_last(), F.col("cand_order"), F.col("full_name")]
     w = Window.partitionBy(*race).orderBy(*order)
     ranked = rows.withColumn("_rank", F.row_number().over(w))
-    kept = ranked.where(~((F.col("full_name") == "WRITE-IN") & (F.col("_rank") > 1)))
+    kept = ranked.where(~(F.col("full_name").eqNullSafe("WRITE-IN") & (F.col("_rank") > 1)))
     kept = kept.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*race)))
     kept = kept.where(F.col("_n") > 1).withColumn("rank", F.row_number().over(w))
     return kept.drop("_rank", "_n")
@@ -123,7 +123,7 @@ def race_order() -> list:
 
 def regional_city_races(spark: SparkSession, data_dir: str, region: list[str] | None = None) -> DataFrame:
     """Municipal races in the regional counties, placed by the city lookup, in listing order."""
-    rows = latest_feed_rows(spark, data_dir, "municipal").where(~F.col("seatname").contains("QUESTION"))
+    rows = latest_feed_rows(spark, data_dir, "municipal").where(~F.coalesce(F.col("seatname").contains("QUESTION"), F.lit(False)))
     counties = read_table(spark, data_dir, "counties")
     placed = regional_city_matches(rows, read_table(spark, data_dir, "cities"), regional(counties, region))
     out = placed.select(*RACE_COLUMNS).distinct()
@@ -132,7 +132,7 @@ def regional_city_races(spark: SparkSession, data_dir: str, region: list[str] |
 
 def regional_school_races(spark: SparkSession, data_dir: str, region: list[str] | None = None) -> DataFrame:
     """School board races in the regional counties, placed by the special-district rule."""
-    rows = latest_feed_rows(spark, data_dir, "school").where(~F.col("seatname").contains("QUESTION"))
+    rows = latest_feed_rows(spark, data_dir, "school").where(~F.coalesce(F.col("seatname").contains("QUESTION"), F.lit(False)))
     counties = read_table(spark, data_dir, "counties")
     placed = regional_school_matches(rows, read_table(spark, data_dir, "schools"), regional(counties, region))
     out = placed.select(*RACE_COLUMNS).distinct()

@@ -138,3 +138,10 @@ def test_contest_rules(spark):
                                      "full_name string, cand_order string, votecount long")
     got = sorted((r["office_id"], r["rank"], r["full_name"]) for r in contested(df).collect())
     assert got == [("1", 1, "WRITE-IN"), ("1", 2, "Ann"), ("3", 1, "Di"), ("3", 2, "Cy")]
+
+
+def test_contest_rules_keep_rows_with_missing_names(spark):
+    rows = [("county", "01", "4", None, None, "1", 9), ("county", "01", "4", None, "Ed", "2", 3)]
+    df = spark.createDataFrame(rows, "feed string, county_id_sos string, office_id string, district string, "
+                                     "full_name string, cand_order string, votecount long")
+    assert sorted((r["rank"], r["full_name"]) for r in contested(df).collect()) == [(1, None), (2, "Ed")]
