@@ -7,7 +7,6 @@ their leading zeros and a malformed file cannot change column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WIRE_SCHEMA = T.StructType(
@@ -68,16 +67,3 @@ def read_lookup_file(spark: SparkSession, path: str, table: str) -> DataFrame:
 def state_reference(states: DataFrame) -> DataFrame:
     """The state reference with the wire's names: ``abbreviation`` as ``statepostal``, ``name`` as ``state``."""
     return states.withColumnsRenamed({"abbreviation": "statepostal", "name": "state"})
-
-
-def wire_json_feed(df: DataFrame) -> DataFrame:
-    """One JSON array per snapshot (the form web clients download), nulls written out.
-
-    A snapshot's array is a single value, so this is meant for the small
-    projected feeds, not for whole snapshots of every level.
-    """
-    record = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "snapshot_at"]),
-                       {"ignoreNullFields": "false"})
-    return df.groupBy("snapshot_at").agg(
-        F.concat(F.lit("["), F.concat_ws(",", F.collect_list(record)), F.lit("]")).alias("feed")
-    )
