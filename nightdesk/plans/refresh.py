@@ -77,11 +77,13 @@ def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, r
     """
     spark = projection.sparkSession
     projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per version: cached so writing the chosen rows does not decide again.
+    decisions = publish_decisions(projection, "version", compare, valid).persist()
     try:
-        decisions = publish_decisions(projection, "version", compare, valid)
         chosen = published_rows(projection, "version", decisions)
         publish(chosen, root, "version", fmt, single_file, **options)
     finally:
+        decisions.unpersist()
         projection.unpersist()
     schema = T.StructType([projection.schema[c] for c in projection.columns])
     return read_published(spark, root, schema, fmt, **options).select(*projection.columns)
@@ -304,12 +306,13 @@ def precinct_map_feed(spark: SparkSession, data_dir: str, root: str | None = Non
     compare = ["county_id_sos", "precinct_id", "full_name", "votecount"]
     root = root or shared_dir(spark, "published", "precinct_map")
     spark_rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    decisions = publish_decisions(spark_rows, "version", compare, valid).persist()
     try:
-        decisions = publish_decisions(spark_rows, "version", compare, valid)
         chosen = published_rows(spark_rows, "version", decisions).select(*MAP_FEED_COLUMNS)
         publish(chosen, root, "version", "csv", True, header="true", compression="gzip",
                 timestampFormat=CSV_TIMESTAMP_FORMAT)
     finally:
+        decisions.unpersist()
         spark_rows.unpersist()
     schema = T.StructType([rows.schema[c] for c in MAP_FEED_COLUMNS])
     return read_published(spark, root, schema, "csv", header="true", timestampFormat=CSV_TIMESTAMP_FORMAT).select(

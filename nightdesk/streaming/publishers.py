@@ -42,8 +42,11 @@ def _with_baseline(spark: SparkSession, projection: DataFrame, valid: DataFrame,
 def _publish_new(spark: SparkSession, projection: DataFrame, valid: DataFrame, compare: list[str],
                  publish_root: str, last, **options: str) -> None:
     projection, valid = _with_baseline(spark, projection, valid, publish_root, last)
-    decisions = publish_decisions(projection, "version", compare, valid, baseline=last)
-    publish(published_rows(projection, "version", decisions), publish_root, "version", **options)
+    decisions = publish_decisions(projection, "version", compare, valid, baseline=last).persist()
+    try:
+        publish(published_rows(projection, "version", decisions), publish_root, "version", **options)
+    finally:
+        decisions.unpersist()
 
 
 def _new_versions(batch: DataFrame, time_col: str, id_col: str, last) -> DataFrame:
