@@ -16,6 +16,8 @@ from nightdesk.operators.enrich import (
 )
 from nightdesk.plans.common import regional
 from nightdesk.sources import state_feed as sf
+from nightdesk.session import shared_dir
+from nightdesk.sources.sinks import materialize
 from nightdesk.sources.tables import read_table, sos_lines
 
 RACE = ["feed", "county_id_sos", "office_id", "district"]
@@ -190,8 +192,12 @@ def school_questions(spark: SparkSession, data_dir: str, region: list[str] | Non
 
 
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State-feed rows of the newest complete round whose lookup enrichment finds no match."""
-    rows = latest_complete_rows(spark, data_dir)
+    """State-feed rows of the newest complete round whose lookup enrichment finds no match.
+
+    The round is decoded once and stored in the shared folder; the five
+    checks read the stored rows.
+    """
+    rows = materialize(latest_complete_rows(spark, data_dir), shared_dir(spark, "rounds", "unmatched_lookups"))
     cities = read_table(spark, data_dir, "cities")
     schools = read_table(spark, data_dir, "schools")
     questions = read_table(spark, data_dir, "questions")
