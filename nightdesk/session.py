@@ -8,6 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are designed for on a cluster: a UTC clock, adaptive execution with skew
+# handling, and partitions sized for shuffles of large snapshots.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def apply_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add ``CLUSTER_SETTINGS`` to a session builder (``spark.checkpoint.dir`` is the caller's to set)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def local_session(cores: int = 8, app: str = "nightdesk") -> SparkSession:
     """A local session with settings that suit the jobs (UTC clock, AQE on, no UI)."""
     return (
