@@ -12,14 +12,15 @@ instead of a sequential loop:
 * grouping by ``(target version, row)`` shows rows present on only one side;
 * a version changed when any of its groups is one-sided.
 
-Published data is written per version before a manifest row is appended, so
-a retried write replaces the same partition and a reader never sees a
-manifest entry without its data.
+Published data is written per version into a fresh batch folder before a
+manifest row naming that batch is appended.  Nothing is ever overwritten or
+deleted: a reader trusts only batches listed in the manifest, so a retried
+or abandoned write leaves at most an unlisted folder.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,30 +77,33 @@ def published_rows(df: DataFrame, version: str, decisions: DataFrame) -> DataFra
 
 
 def with_version_id(df: DataFrame, version: str = "version") -> DataFrame:
-    """Add the text partition key of a version's folder: its epoch microseconds, zero-padded.
+    """Add the text partition key of a version's folder: ``v`` and its epoch microseconds, zero-padded.
 
     The key does not depend on the session time zone, so restarted jobs find
-    the same folders.
+    the same folders, and its letter keeps readers from typing it as a number.
     """
-    return df.withColumn("version_id", F.format_string("%020d", F.unix_micros(version)))
+    return df.withColumn("version_id", F.format_string("v%020d", F.unix_micros(version)))
 
 
-def write_versions(df: DataFrame, root: str, version: str = "version", fmt: str = "parquet",
+def new_batch() -> str:
+    """A fresh batch key; every write goes to its own batch folders, so nothing is ever overwritten."""
+    return "b" + uuid.uuid4().hex
+
+
+def write_versions(df: DataFrame, root: str, batch: str, version: str = "version", fmt: str = "parquet",
                    single_file: bool = False, **options: str) -> None:
-    """Write each version into its own partition; a rerun replaces, never appends.
+    """Write each version into ``data/version_id=.../batch=<batch>``; existing files are never touched.
 
     With ``single_file`` each version is gathered into one file (for feeds
     consumed as one download, such as a CSV); otherwise every task writes its
     share of each version, so a large version never lands in one task.
     """
-    rows = with_version_id(df, version)
+    rows = with_version_id(df, version).withColumn("batch", F.lit(batch))
     rows = rows.repartition("version_id") if single_file else rows.sortWithinPartitions("version_id")
     (
-        rows
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.write.mode("append")
         .options(**options)
-        .partitionBy("version_id")
+        .partitionBy("version_id", "batch")
         .format(fmt)
         .save(f"{root}/data")
     )
@@ -112,36 +116,42 @@ MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.TimestampType()),
         T.StructField("version_id", T.StringType()),
+        T.StructField("batch", T.StringType()),
         T.StructField("rows", T.LongType()),
     ]
 )
 
 
-def append_manifest(df: DataFrame, root: str, version: str = "version") -> DataFrame:
-    """Append one manifest row per written version (after its data) and point ``latest`` at the newest."""
+def append_manifest(df: DataFrame, root: str, batch: str, version: str = "version") -> DataFrame:
+    """Append one manifest row per written version (after its data), and a ``latest`` pointer row."""
     entries = with_version_id(df, version).groupBy(F.col(version).alias("version"), "version_id").agg(
         F.count(F.lit(1)).alias("rows")
-    )
+    ).select("version", "version_id", F.lit(batch).alias("batch"), "rows")
     entries.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
         f"{root}/manifest")
     manifest = read_manifest(df.sparkSession, root)
     latest = manifest.groupBy().agg(F.max("version").alias("version")).join(manifest, "version")
-    latest.coalesce(1).write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
+    latest.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
         f"{root}/latest")
     return manifest
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every published version with its row count (empty before the first publication)."""
+    """Every published version with its row count (empty before the first publication).
+
+    A version recorded by more than one batch (a retried publication of the
+    same rows) is read from its first batch.
+    """
     try:
-        return (
+        entries = (
             spark.read.schema(MANIFEST_SCHEMA)
             .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
             .json(f"{root}/manifest")
-            .dropDuplicates(["version_id"])
         )
     except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    first = entries.groupBy("version_id").agg(F.min_by(F.struct(*MANIFEST_SCHEMA.fieldNames()), "batch").alias("e"))
+    return first.select(*[F.col(f"e.{c}").alias(c) for c in MANIFEST_SCHEMA.fieldNames()])
 
 
 def last_published(spark: SparkSession, root: str):
@@ -159,27 +169,25 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType | None =
     """
     reader = spark.read.format(fmt).options(**options).option("basePath", f"{root}/data")
     if schema is not None:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField("version_id", T.StringType())]))
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("version_id", T.StringType()),
+                                             T.StructField("batch", T.StringType())]))
     try:
         data = reader.load(f"{root}/data")
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    listed = read_manifest(spark, root).select("version_id")
-    return data.join(F.broadcast(listed), "version_id", "left_semi").drop("version_id")
+    listed = read_manifest(spark, root).select("version_id", "batch")
+    return data.join(F.broadcast(listed), ["version_id", "batch"], "left_semi").drop("version_id", "batch")
 
 
 def publish(df: DataFrame, root: str, version: str = "version", fmt: str = "parquet",
             single_file: bool = False, **options: str) -> DataFrame:
-    """Write the versions in ``df`` and then record them in the manifest."""
+    """Write the versions in ``df`` to a fresh batch and then record them in the manifest."""
+    batch = new_batch()
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_versions(df, root, version, fmt, single_file, **options)
-        return append_manifest(df.select(version), root, version)
+        write_versions(df, root, batch, version, fmt, single_file, **options)
+        return append_manifest(df.select(version), root, batch, version)
     finally:
         df.unpersist()
-
-
-def schema_json(schema: T.StructType) -> str:
-    return json.dumps(schema.jsonValue())

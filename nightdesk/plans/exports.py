@@ -29,7 +29,7 @@ def wire_ingest(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def pin_latest(wire: DataFrame, path: str) -> DataFrame:
     """Write the newest snapshot (one row per id) once, so every print job reads the same rows."""
-    latest_rows(wire).select(*WIRE_COLUMNS).write.mode("overwrite").parquet(path)
+    latest_rows(wire).select(*WIRE_COLUMNS).write.mode("errorifexists").parquet(path)
     return wire.sparkSession.read.parquet(path)
 
 

@@ -24,7 +24,7 @@ def read_state_feed(spark: SparkSession, data_dir: str, quarantine_path: str | N
     """Decode raw lines into the 16-field schema; malformed lines go to a quarantine table."""
     decoded = sf.decode_state_feed(sos_lines(spark, data_dir))
     target = quarantine_path or shared_dir(spark, "quarantine", "state_feed")
-    decoded.quarantine.write.mode("overwrite").parquet(target)
+    decoded.quarantine.write.mode("errorifexists").parquet(target)
     return decoded.rows.select(*PARSED_COLUMNS)
 
 
@@ -191,7 +191,7 @@ def supporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_supporting_tables(records: DataFrame, path: str) -> None:
     """One NDJSON file per lookup, under ``<path>/table=<name>``."""
-    records.select("table", "record").repartition("table").write.mode("overwrite").partitionBy("table").text(path)
+    records.select("table", "record").repartition("table").write.mode("errorifexists").partitionBy("table").text(path)
 
 
 def supporting_tables_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

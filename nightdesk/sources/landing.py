@@ -1,10 +1,9 @@
 """Landing zones: where arriving wire snapshots and state-feed rounds are stored.
 
-Data is written first, partitioned by version (a rerun replaces a version's
-partition instead of appending), and a small marker row per complete version
-is appended afterwards.  Rows are not gathered by version before writing: a
-version is written by every task that holds some of it, so one big snapshot
-never lands in a single task.  Streams watch the markers, so they only ever see
+Data is written first, partitioned by version into a fresh batch folder, and
+a small marker row per complete version (naming its batch) is appended
+afterwards.  Nothing is overwritten or deleted; readers take each version
+from one marked batch, so a replayed or abandoned landing is harmless.  Streams watch the markers, so they only ever see
 versions whose rows have all landed.
 """
 
@@ -14,75 +13,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nightdesk.operators.versions import new_batch
+
 WIRE_MARKER_SCHEMA = T.StructType(
     [T.StructField("snapshot_at", T.TimestampType()), T.StructField("snapshot_id", T.StringType()),
-     T.StructField("rows", T.LongType())]
+     T.StructField("batch", T.StringType()), T.StructField("rows", T.LongType())]
 )
 ROUND_MARKER_SCHEMA = T.StructType(
     [T.StructField("fetched_at", T.TimestampType()), T.StructField("round_id", T.StringType()),
-     T.StructField("rows", T.LongType())]
+     T.StructField("batch", T.StringType()), T.StructField("rows", T.LongType())]
 )
 
-
 # Marker times keep microseconds, so they match the landed rows exactly.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _id(col: str):
-    return F.format_string("%020d", F.unix_micros(col))
+    return F.format_string("v%020d", F.unix_micros(col))
 
 
-def _append_markers(spark: SparkSession, root: str, key: str, time_col: str, batch_versions: DataFrame) -> None:
-    """Count the landed rows of this batch's versions from the written partitions, then append markers.
+def _land(rows: DataFrame, root: str, key: str, time_col: str, batch_versions: DataFrame) -> None:
+    """Write rows into ``data/<key>=.../batch=<new batch>``, then append this batch's markers.
 
-    Only the partition column is read, so the count comes from file
-    metadata rather than a second pass over the rows.
+    Rows are not gathered by version before writing: a version is written
+    by every task that holds some of it, so one big snapshot never lands in
+    a single task.  Marker counts are read back from the written partitions
+    (partition columns only, so from file metadata).
     """
-    written = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data").select(key)
+    spark = rows.sparkSession
+    batch = new_batch()
+    (
+        rows.withColumn("batch", F.lit(batch))
+        .sortWithinPartitions(key)
+        .write.mode("append")
+        .partitionBy(key, "batch")
+        .parquet(f"{root}/data")
+    )
+    written = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data").select(key, "batch")
+    written = written.where(F.col("batch") == batch)
     ids = batch_versions.distinct().select(_id(time_col).alias(key), time_col)
-    markers = written.join(F.broadcast(ids), key).groupBy(time_col, key).agg(F.count(F.lit(1)).alias("rows"))
+    markers = written.join(F.broadcast(ids), key).groupBy(time_col, key, "batch").agg(
+        F.count(F.lit(1)).alias("rows"))
     markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
         f"{root}/_landed")
 
 
 def land_wire(wire: DataFrame, root: str) -> None:
-    """Land wire snapshots: one partition per snapshot (repeats once), then one marker per snapshot."""
+    """Land wire snapshots (repeats once) in a new batch, then one marker per snapshot."""
     rows = wire.distinct().withColumn("snapshot_id", _id("snapshot_at"))
-    (
-        rows.sortWithinPartitions("snapshot_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(f"{root}/data")
-    )
-    _append_markers(wire.sparkSession, root, "snapshot_id", "snapshot_at", wire.select("snapshot_at"))
-
-
-def landed_wire(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed snapshot that has a marker."""
-    data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
-    marks = spark.read.schema(WIRE_MARKER_SCHEMA).json(f"{root}/_landed").select("snapshot_id").distinct()
-    return data.join(F.broadcast(marks), "snapshot_id", "left_semi").drop("snapshot_id")
+    _land(rows, root, "snapshot_id", "snapshot_at", wire.select("snapshot_at"))
 
 
 def land_state_feed(lines: DataFrame, root: str) -> None:
-    """Land fetch rounds of raw state-feed lines: one partition per round, then one marker per round.
+    """Land fetch rounds of raw state-feed lines in a new batch, then one marker per round.
 
     A round is landed whole, after all of its files were fetched.
     """
     rows = lines.select("fetched_at", "feed", "line_no", "line").distinct().withColumn("round_id", _id("fetched_at"))
-    (
-        rows.sortWithinPartitions("round_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("round_id")
-        .parquet(f"{root}/data")
-    )
-    _append_markers(lines.sparkSession, root, "round_id", "fetched_at", lines.select("fetched_at"))
+    _land(rows, root, "round_id", "fetched_at", lines.select("fetched_at"))
 
 
-def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed fetch round that has a marker."""
+def first_batches(markers: DataFrame, key: str) -> DataFrame:
+    """One batch per landed version (the first, if a version was landed more than once)."""
+    return markers.groupBy(key).agg(F.min("batch").alias("batch"))
+
+
+def _read_landed(spark: SparkSession, root: str, key: str, schema: T.StructType) -> DataFrame:
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
-    marks = spark.read.schema(ROUND_MARKER_SCHEMA).json(f"{root}/_landed").select("round_id").distinct()
-    return data.join(F.broadcast(marks), "round_id", "left_semi").drop("round_id")
+    marks = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(f"{root}/_landed")
+    return data.join(F.broadcast(first_batches(marks, key)), [key, "batch"], "left_semi").drop(key, "batch")
+
+
+def landed_wire(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed snapshot that has a marker, each from one batch."""
+    return _read_landed(spark, root, "snapshot_id", WIRE_MARKER_SCHEMA)
+
+
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed fetch round that has a marker, each from one batch."""
+    return _read_landed(spark, root, "round_id", ROUND_MARKER_SCHEMA)

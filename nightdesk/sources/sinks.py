@@ -3,7 +3,8 @@
 Print products and listings are single ordered files by nature (a page of
 one state's counties, one report), so they are written from one partition,
 sorted within it.  Larger outputs are written per report or per version in
-parallel.
+parallel.  Every sink writes to a new folder and refuses an existing one, so
+nothing a caller points at is ever replaced.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     rows instead of recomputing them.  ``path`` should be in the cluster's
     shared folder.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -30,7 +31,7 @@ def write_print_table(table: DataFrame, path: str, sep: str = ";") -> None:
         table.repartition(1)
         .sortWithinPartitions("row_no")
         .select(*cols)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", "true")
         .option("sep", sep)
         .option("emptyValue", "")
@@ -40,7 +41,7 @@ def write_print_table(table: DataFrame, path: str, sep: str = ";") -> None:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", gzip: bool = False) -> None:
     """A web feed as CSV with a header, optionally gzipped."""
-    writer = df.write.mode("overwrite").option("header", "true").option("sep", sep)
+    writer = df.write.mode("errorifexists").option("header", "true").option("sep", sep)
     if gzip:
         writer = writer.option("compression", "gzip")
     writer.csv(path)
@@ -48,7 +49,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", gzip: bool = False) -> N
 
 def write_json(df: DataFrame, path: str, gzip: bool = False) -> None:
     """NDJSON with null fields written out."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = df.write.mode("errorifexists").option("ignoreNullFields", "false")
     if gzip:
         writer = writer.option("compression", "gzip")
     writer.json(path)
@@ -72,7 +73,7 @@ def write_text_report(lines: DataFrame, path: str, sections: list[str] | None =
         .repartition(1)
         .sortWithinPartitions("_order", "section", "line_no")
         .select("line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
 
@@ -87,7 +88,7 @@ def write_reports(lines: DataFrame, path: str) -> None:
         .repartition("report")
         .sortWithinPartitions("report", "line_no")
         .select("report", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("report")
         .text(path)
     )

@@ -49,8 +49,9 @@ def _publish_new(spark: SparkSession, projection: DataFrame, valid: DataFrame, c
         decisions.unpersist()
 
 
-def _new_versions(batch: DataFrame, time_col: str, id_col: str, last) -> DataFrame:
-    new = batch.select(time_col, id_col).distinct()
+def _new_versions(markers: DataFrame, time_col: str, id_col: str, last) -> DataFrame:
+    """The marked versions newer than ``last``, each with one landed batch."""
+    new = markers.groupBy(time_col, id_col).agg(F.min("batch").alias("batch"))
     if last is not None:
         new = new.where(F.col(time_col) > F.lit(last))
     return new
@@ -65,7 +66,8 @@ def wire_batch_handler(spark: SparkSession, landing_root: str, publish_root: str
         if new.isEmpty():
             return
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")
-        rows = data.join(F.broadcast(new.select("snapshot_id")), "snapshot_id", "left_semi").drop("snapshot_id")
+        rows = data.join(F.broadcast(new.select("snapshot_id", "batch")), ["snapshot_id", "batch"], "left_semi").drop(
+            "snapshot_id", "batch")
         proj = refresh.national_projection(rows)
         valid = proj.groupBy("version").agg(F.bool_or(F.col("level") == "national").alias("ok")).where(
             "ok").select("version")
@@ -84,7 +86,8 @@ def state_feed_batch_handler(spark: SparkSession, landing_root: str, publish_roo
         if new.isEmpty():
             return
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")
-        lines = data.join(F.broadcast(new.select("round_id")), "round_id", "left_semi").drop("round_id")
+        lines = data.join(F.broadcast(new.select("round_id", "batch")), ["round_id", "batch"], "left_semi").drop(
+            "round_id", "batch")
         summary, valid = refresh.local_summary_rows(lines, cities, schools)
         compare = [*refresh.LOCAL_KEY, *refresh.COUNT_MEASURES]
         _publish_new(spark, summary, valid, compare, publish_root, last)
