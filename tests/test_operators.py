@@ -53,6 +53,7 @@ def test_read_feed_files_round_trip(spark, tmp_path):
 
 
 def test_one_short_feed_blocks_the_round(spark):
+    # Made-up rounds: one complete, one with a stub file, one with a missing file.
     long_line = "MN;;;1;" + "x" * 120
     rows = [(t(0), f, 1, long_line) for f in sf.LOCAL_FEEDS]
     rows += [(t(10), f, 1, long_line) for f in sf.LOCAL_FEEDS if f != "school"] + [(t(10), "school", 1, "stub")]
