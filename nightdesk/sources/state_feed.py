@@ -32,18 +32,23 @@ LOCAL_FEEDS = [
 # A downloaded feed of this many characters or fewer is an error stub, not data.
 MIN_FEED_CHARS = 100
 
+def _parsed_fields() -> list[T.StructField]:
+    fields = []
+    for name in STATE_FEED_FIELDS:
+        if name == "votepct":
+            fields += [T.StructField("votepct", T.DoubleType()), T.StructField("votepct_100", T.DoubleType())]
+        else:
+            fields.append(T.StructField(name, T.LongType() if name in COUNT_FIELDS else T.StringType()))
+    return fields
+
+
+# Parsed rows: the line's identity, then the fields in file order; the share appears as 0-1 and as written.
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("feed", T.StringType()),
         T.StructField("line_no", T.LongType()),
-        *[
-            T.StructField(name, T.LongType() if name in COUNT_FIELDS else T.StringType())
-            for name in STATE_FEED_FIELDS
-            if name != "votepct"
-        ],
-        T.StructField("votepct", T.DoubleType()),
-        T.StructField("votepct_100", T.DoubleType()),
+        *_parsed_fields(),
     ]
 )
 
