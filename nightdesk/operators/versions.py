@@ -7,10 +7,11 @@ last published" is the same as "differs from the previous valid version", so
 the decision for every version of a night is one distributed comparison
 instead of a sequential loop:
 
-* every row is tagged with its own version (``cur``) and, copied once, with
-  the next valid version (``prev``);
-* grouping by ``(target version, row)`` shows rows present on only one side;
-* a version changed when any of its groups is one-sided.
+* each version's distinct rows get a set digest (count and two hash sums);
+  a digest different from the predecessor's proves a change;
+* versions with an equal digest are checked exactly: their rows, and their
+  predecessor's, are grouped by ``(target version, row)``, and a group
+  present on one side only is a difference.
 
 Published data is written per version into a fresh batch folder before a
 manifest row naming that batch is appended.  Nothing is ever overwritten or
@@ -30,8 +31,42 @@ from pyspark.errors import AnalysisException
 
 
 
+
+def _row_digest(rows: DataFrame, version: str, compare: list[str]) -> DataFrame:
+    """Per version: row count and two independent hash sums over its distinct rows.
+
+    Null flags are hashed with the values, so ``(1, null)`` and ``(null, 1)``
+    differ; sums are decimals, so they cannot overflow.  Equal sets always
+    give equal digests, so different digests prove a change.
+    """
+    cols = [F.col(c) for c in compare] + [F.col(c).isNull() for c in compare]
+    h1 = F.xxhash64(*cols).cast("decimal(20,0)")
+    h2 = F.hash(F.lit("second"), *cols).cast("decimal(20,0)")
+    return rows.groupBy(version).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
+
+
+def _exact_changes(rows: DataFrame, version: str, compare: list[str], pairs: DataFrame) -> DataFrame:
+    """Exact set comparison for the given ``(version, _prev)`` pairs: ``_target, _changed``.
+
+    Rows of each pair's two versions are grouped by ``(target, row)``; a
+    group present on one side only is a difference.
+    """
+    cur = rows.join(F.broadcast(pairs.select(version)), version, "left_semi").select(
+        F.col(version).alias("_target"), *compare, F.lit(1).alias("_cur"), F.lit(0).alias("_prev"))
+    prev = rows.join(F.broadcast(pairs.select(F.col("_prev").alias(version), F.col(version).alias("_target"))),
+                     version).select("_target", *compare, F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
+    return (
+        cur.unionByName(prev)
+        .groupBy("_target", *compare)
+        .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev"))
+        .groupBy("_target")
+        .agg(F.max((F.col("_cur") != F.col("_prev")).cast("int")).alias("_changed"))
+    )
+
+
 def publish_decisions(df: DataFrame, version: str, compare: list[str],
-                      valid: DataFrame | None = None, baseline=None) -> DataFrame:
+                      valid: DataFrame | None = None, baseline=None, distinct: bool = False) -> DataFrame:
     """One row per valid version: ``version, first, changed, publish``.
 
     ``compare`` are the columns whose set of distinct values is compared
@@ -39,30 +74,38 @@ def publish_decisions(df: DataFrame, version: str, compare: list[str],
     small frame of the versions that passed their gate; by default every
     version present in ``df`` is valid.  ``baseline`` names a version that is
     already published: it is compared against but never published again.
+    ``distinct`` says the rows of ``df`` over ``compare`` are already distinct
+    per version, which saves removing repeats before digesting.
+
+    Each version gets a set digest; a version whose digest differs from its
+    predecessor's changed for certain.  Only versions whose digest is equal
+    (normally the unchanged repeats) are compared row by row, so the exact
+    comparison shuffles only those versions' rows.
     """
     versions = (valid.select(version) if valid is not None else df.select(version)).distinct()
+    # The version list is control data (one row per snapshot or round), referenced several times below:
+    # read it once so the plans that use it do not repeat whatever produced it.
+    versions = df.sparkSession.createDataFrame(versions.collect(), versions.schema)
     w = Window.orderBy(version)
     seq = versions.select(
         version,
         (F.row_number().over(w) == 1).alias("first"),
-        F.lead(version).over(w).alias("_next"),
-    )
-    rows = df.select(version, *compare).join(F.broadcast(seq.select(version, "_next")), version)
-    tagged = rows.select(F.col(version).alias("_target"), *compare, F.lit(1).alias("_cur"), F.lit(0).alias("_prev")) \
-        .unionByName(
-            rows.where(F.col("_next").isNotNull())
-            .select(F.col("_next").alias("_target"), *compare, F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
-        )
-    changed = (
-        tagged.groupBy("_target", *compare)
-        .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev"))
-        .groupBy("_target")
-        .agg(F.max((F.col("_cur") != F.col("_prev")).cast("int")).alias("_changed"))
+        F.lag(version).over(w).alias("_prev"),
     )
-    out = seq.join(changed, seq[version] == changed["_target"], "left").select(
-        seq[version].alias(version),
+    rows = df.select(version, *compare).join(F.broadcast(versions), version, "left_semi")
+    digest = _row_digest(rows if distinct else rows.distinct(), version, compare)
+    cur_d = digest.select(F.col(version), F.struct("_n", "_h1", "_h2").alias("_d"))
+    prev_d = digest.select(F.col(version).alias("_prev"), F.struct("_n", "_h1", "_h2").alias("_pd"))
+    checked = seq.join(cur_d, version, "left").join(prev_d, "_prev", "left")
+    same_digest = F.col("_prev").isNotNull() & F.col("_d").eqNullSafe(F.col("_pd"))
+    checked = checked.withColumn("_same_digest", same_digest)
+    suspects = checked.where("_same_digest").select(version, "_prev")
+    exact = _exact_changes(rows, version, compare, suspects)
+    out = checked.join(F.broadcast(exact), checked[version] == exact["_target"], "left").select(
+        checked[version].alias(version),
         "first",
-        F.coalesce(F.col("_changed") == 1, F.lit(False)).alias("changed"),
+        (F.col("_prev").isNotNull() & (~F.col("_same_digest") | F.coalesce(F.col("_changed") == 1, F.lit(False))))
+        .alias("changed"),
     )
     out = out.withColumn("publish", F.col("first") | F.col("changed"))
     if baseline is not None:

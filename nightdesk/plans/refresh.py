@@ -69,7 +69,8 @@ def county_projection(wire: DataFrame) -> DataFrame:
 
 
 def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, root: str,
-                  fmt: str = "parquet", single_file: bool = False, **options: str) -> DataFrame:
+                  fmt: str = "parquet", single_file: bool = False, distinct: bool = False,
+                  **options: str) -> DataFrame:
     """Publish the valid versions of a projection that differ from the previous valid one.
 
     ``valid`` is a small frame of the versions that passed the gate.  Returns
@@ -78,7 +79,7 @@ def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, r
     spark = projection.sparkSession
     projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
     # One row per version: cached so writing the chosen rows does not decide again.
-    decisions = publish_decisions(projection, "version", compare, valid).persist()
+    decisions = publish_decisions(projection, "version", compare, valid, distinct=distinct).persist()
     try:
         chosen = published_rows(projection, "version", decisions)
         publish(chosen, root, "version", fmt, single_file, **options)
@@ -101,14 +102,16 @@ def national_results_refresh(spark: SparkSession, data_dir: str, root: str | Non
     valid = proj.groupBy("version").agg(F.bool_or(F.col("level") == "national").alias("ok")).where("ok").select(
         "version")
     _warn_invalid(proj.select("version").distinct(), valid, "national_results_refresh")
-    return gated_publish(proj, NATIONAL_COLUMNS, valid, root or shared_dir(spark, "published", "national"))
+    return gated_publish(proj, NATIONAL_COLUMNS, valid, root or shared_dir(spark, "published", "national"),
+                         distinct=True)
 
 
 def statewide_results_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish statewide down-ballot results per snapshot when they change."""
     proj = statewide_projection(wire_results(spark, data_dir))
     valid = proj.select("version").distinct()
-    return gated_publish(proj, STATEWIDE_COLUMNS, valid, root or shared_dir(spark, "published", "statewide"))
+    return gated_publish(proj, STATEWIDE_COLUMNS, valid, root or shared_dir(spark, "published", "statewide"),
+                         distinct=True)
 
 
 def county_results_refresh(spark: SparkSession, data_dir: str, statename: str | None = None,
@@ -117,7 +120,8 @@ def county_results_refresh(spark: SparkSession, data_dir: str, statename: str |
     wire = in_state(wire_results(spark, data_dir), read_table(spark, data_dir, "counties"), statename)
     proj = county_projection(wire)
     valid = proj.select("version").distinct()
-    return gated_publish(proj, COUNTY_COLUMNS, valid, root or shared_dir(spark, "published", "county"))
+    return gated_publish(proj, COUNTY_COLUMNS, valid, root or shared_dir(spark, "published", "county"),
+                         distinct=True)
 
 
 # ---------------------------------------------------------------- state-feed projections

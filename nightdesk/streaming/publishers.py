@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,11 +43,14 @@ def _with_baseline(spark: SparkSession, projection: DataFrame, valid: DataFrame,
 def _publish_new(spark: SparkSession, projection: DataFrame, valid: DataFrame, compare: list[str],
                  publish_root: str, last, **options: str) -> None:
     projection, valid = _with_baseline(spark, projection, valid, publish_root, last)
+    # The batch's rows are read several times while deciding; keep them, and the decisions, once.
+    projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
     decisions = publish_decisions(projection, "version", compare, valid, baseline=last).persist()
     try:
         publish(published_rows(projection, "version", decisions), publish_root, "version", **options)
     finally:
         decisions.unpersist()
+        projection.unpersist()
 
 
 def _new_versions(markers: DataFrame, time_col: str, id_col: str, last) -> DataFrame:
