@@ -50,17 +50,6 @@ def _checkpoint_base(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up as :func:`shared_dir` does when a local session has none."""
-    base = _checkpoint_base(spark)
-    if not base:
-        shared_dir(spark, "checkpoints")
-        base = _checkpoint_base(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
