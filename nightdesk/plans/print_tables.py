@@ -152,10 +152,13 @@ def chamber_balance_rows(latest: DataFrame, holdovers: DataFrame) -> DataFrame:
     table of a few rows, broadcast.
     """
     state_rows = latest.where(F.col("officename").isin(CHAMBERS) & (F.col("level") == "state"))
-    winners = state_rows.where(F.col("winner")).groupBy(F.col("officename").alias("chamber"), "party").agg(
-        F.count_distinct("id").alias("winners")
+    # One pass over the snapshot: called seats and latest update per (chamber, party); both small.
+    per_party = state_rows.groupBy(F.col("officename").alias("chamber"), "party").agg(
+        F.count_distinct(F.when(F.col("winner"), F.col("id"))).alias("winners"),
+        F.max("lastupdated").alias("last_updated"),
     )
-    times = state_rows.groupBy(F.col("officename").alias("chamber")).agg(F.max("lastupdated").alias("last_updated"))
+    winners = per_party.where(F.col("winners") > 0).select("chamber", "party", "winners")
+    times = per_party.groupBy("chamber").agg(F.max("last_updated").alias("last_updated"))
     held = F.broadcast(holdovers.select("chamber", "party", "idle_seats").dropDuplicates(["chamber", "party"]))
     with_holdovers = held.join(winners, ["chamber", "party"], "left").select(
         "chamber", "party", F.coalesce("winners", F.lit(0)).alias("winners"), "idle_seats"
