@@ -57,3 +57,9 @@ def test_plans_have_no_python_evaluation(spark, small, job):
     df = job(wire_results(spark, small)) if job is refresh.national_projection else job(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"))
+
+
+def test_compact_stamps_sort_like_the_times(spark, sf):
+    rows = wire.version_stamps(spark, sf).select("ts", "compact").collect()
+    by_time = [r["compact"] for r in sorted(rows, key=lambda r: r["ts"])]
+    assert by_time == sorted(by_time)
