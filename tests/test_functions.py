@@ -123,3 +123,20 @@ def test_legislative_heading(spark):
 def test_precinct_share_is_computed_left_to_right(spark):
     got = one(spark, fm.precinct_line("r", "t"), [(3, 40), (1, 8)], "r long, t long")
     assert got == ["3 of 40 precincts (8%)", "1 of 8 precincts (12%)"]
+
+
+def test_formatters_agree_with_exact_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(0, 5000), rng.randint(1, 5000)) for _ in range(400)] + [(3, 40), (1, 8), (1, 200), (0, 7)]
+    df = spark.createDataFrame(pairs, "r long, t long")
+    got = df.select("r", "t", fm.reporting_fraction("r", "t").alias("f"),
+                    fm.pct_whole(F.col("r") / F.col("t")).alias("p")).collect()
+    for row in got:
+        exact = Fraction(row["r"], row["t"])
+        half_up = Decimal(exact.numerator) / Decimal(exact.denominator)
+        assert row["f"] == float(half_up.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert row["p"] == f"{round(100 * (row['r'] / row['t']))}%"
