@@ -146,3 +146,32 @@ def test_contest_rules_keep_rows_with_missing_names(spark):
     df = spark.createDataFrame(rows, "feed string, county_id_sos string, office_id string, district string, "
                                      "full_name string, cand_order string, votecount long")
     assert sorted((r["rank"], r["full_name"]) for r in contested(df).collect()) == [(1, None), (2, "Ed")]
+
+
+def test_keyed_changes_match_a_brute_force_diff(spark):
+    import random
+
+    rng = random.Random(11)
+    history = []
+    for v in range(6):
+        for k in "abcdefg":
+            if rng.random() < 0.7:
+                history.append((t(v), k, rng.choice([None, 1, 2, 3])))
+    df = spark.createDataFrame(history, "version timestamp, k string, v long")
+    got = sorted((r["version"], r["k"], r["change"], r["old_v"], r["new_v"])
+                 for r in keyed_changes(df, "version", ["k"], ["v"]).collect())
+    snaps = {}
+    for ts, k, v in history:
+        snaps.setdefault(ts.replace(tzinfo=None), {})[k] = v
+    times = sorted(snaps)
+    want = []
+    for prev, cur in zip(times, times[1:]):
+        a, b = snaps[prev], snaps[cur]
+        for k in sorted(set(a) | set(b)):
+            if k not in a:
+                want.append((cur, k, "added", None, b[k]))
+            elif k not in b:
+                want.append((cur, k, "removed", a[k], None))
+            elif a[k] != b[k]:
+                want.append((cur, k, "changed", a[k], b[k]))
+    assert got == sorted(want)
