@@ -175,3 +175,28 @@ def test_keyed_changes_match_a_brute_force_diff(spark):
             elif a[k] != b[k]:
                 want.append((cur, k, "changed", a[k], b[k]))
     assert got == sorted(want)
+
+
+def test_publish_decisions_match_a_sequential_model(spark):
+    import random
+
+    rng = random.Random(5)
+    sets = [frozenset({("x", 1), ("y", 2)}), frozenset({("x", 1), ("y", 3)}), frozenset({("x", None)}),
+            frozenset({("x", 1)})]
+    chosen = [rng.choice(sets) for _ in range(12)]
+    rows = [(t(i), k, v) for i, s in enumerate(chosen) for k, v in sorted(s, key=str)]
+    rows += [(t(3), "x", 1)]  # a repeated row inside one version
+    invalid = {t(4).replace(tzinfo=None), t(9).replace(tzinfo=None)}
+    df = spark.createDataFrame(rows, "version timestamp, k string, v long")
+    valid = spark.createDataFrame([(t(i),) for i in range(12) if t(i).replace(tzinfo=None) not in invalid],
+                                  "version timestamp")
+    got = {r["version"]: r["publish"] for r in publish_decisions(df, "version", ["k", "v"], valid).collect()}
+    want, last = {}, None
+    for i, s in enumerate(chosen):
+        ts = t(i).replace(tzinfo=None)
+        if ts in invalid:
+            continue
+        want[ts] = last is None or s != last
+        if want[ts]:
+            last = s
+    assert got == want
