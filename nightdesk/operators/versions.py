@@ -21,7 +21,10 @@ or abandoned write leaves at most an unlisted folder.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-
+log = logging.getLogger(__name__)
 
 
 def _row_digest(rows: DataFrame, version: str, compare: list[str]) -> DataFrame:
@@ -129,20 +132,21 @@ def with_version_id(df: DataFrame, version: str = "version") -> DataFrame:
 
 
 def new_batch() -> str:
-    """A fresh batch key; every write goes to its own batch folders, so nothing is ever overwritten."""
-    return "b" + uuid.uuid4().hex
+    """A fresh batch key; every write goes to its own batch folders, so nothing is ever overwritten.
+
+    Keys sort by the time of writing: of several complete batches of a version, readers take the newest.
+    """
+    return f"b{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_versions(df: DataFrame, root: str, batch: str, version: str = "version", fmt: str = "parquet",
-                   single_file: bool = False, **options: str) -> None:
+                   **options: str) -> None:
     """Write each version into ``data/version_id=.../batch=<batch>``; existing files are never touched.
 
-    With ``single_file`` each version is gathered into one file (for feeds
-    consumed as one download, such as a CSV); otherwise every task writes its
-    share of each version, so a large version never lands in one task.
+    Rows are rebalanced by version: a small version becomes one file, and a
+    large one is split over several tasks and files.
     """
-    rows = with_version_id(df, version).withColumn("batch", F.lit(batch))
-    rows = rows.repartition("version_id") if single_file else rows.sortWithinPartitions("version_id")
+    rows = with_version_id(df, version).withColumn("batch", F.lit(batch)).hint("rebalance", "version_id")
     (
         rows.write.mode("append")
         .options(**options)
@@ -166,24 +170,20 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def append_manifest(df: DataFrame, root: str, batch: str, version: str = "version") -> DataFrame:
-    """Append one manifest row per written version (after its data), and a ``latest`` pointer row."""
+    """Append one manifest row per written version, after its data."""
     entries = with_version_id(df, version).groupBy(F.col(version).alias("version"), "version_id").agg(
         F.count(F.lit(1)).alias("rows")
     ).select("version", "version_id", F.lit(batch).alias("batch"), "rows")
     entries.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
         f"{root}/manifest")
-    manifest = read_manifest(df.sparkSession, root)
-    latest = manifest.groupBy().agg(F.max("version").alias("version")).join(manifest, "version")
-    latest.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
-        f"{root}/latest")
-    return manifest
+    return read_manifest(df.sparkSession, root)
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every published version with its row count (empty before the first publication).
 
-    A version recorded by more than one batch (a retried publication of the
-    same rows) is read from its first batch.
+    A version recorded by more than one batch (published again after a
+    correction, or retried) is read from its newest batch.
     """
     try:
         entries = (
@@ -193,8 +193,8 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
         )
     except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    first = entries.groupBy("version_id").agg(F.min_by(F.struct(*MANIFEST_SCHEMA.fieldNames()), "batch").alias("e"))
-    return first.select(*[F.col(f"e.{c}").alias(c) for c in MANIFEST_SCHEMA.fieldNames()])
+    newest = entries.groupBy("version_id").agg(F.max_by(F.struct(*MANIFEST_SCHEMA.fieldNames()), "batch").alias("e"))
+    return newest.select(*[F.col(f"e.{c}").alias(c) for c in MANIFEST_SCHEMA.fieldNames()])
 
 
 def last_published(spark: SparkSession, root: str):
@@ -203,6 +203,13 @@ def last_published(spark: SparkSession, root: str):
     return row["v"] if row else None
 
 
+def latest_published(spark: SparkSession, root: str, schema: T.StructType | None = None, fmt: str = "parquet",
+                     **options: str) -> DataFrame:
+    """The rows of the newest published version alone."""
+    last = last_published(spark, root)
+    return read_published(spark, root, schema, fmt, **options).where(F.col("version") == F.lit(last))
+
+
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None,
                    fmt: str = "parquet", **options: str) -> DataFrame:
     """Published rows of the versions listed in the manifest (unlisted partial writes are ignored).
@@ -225,12 +232,67 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType | None =
 
 
 def publish(df: DataFrame, root: str, version: str = "version", fmt: str = "parquet",
-            single_file: bool = False, **options: str) -> DataFrame:
+            **options: str) -> DataFrame:
     """Write the versions in ``df`` to a fresh batch and then record them in the manifest."""
     batch = new_batch()
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_versions(df, root, batch, version, fmt, single_file, **options)
+        write_versions(df, root, batch, version, fmt, **options)
         return append_manifest(df.select(version), root, batch, version)
     finally:
         df.unpersist()
+
+
+def publish_if_changed(current: DataFrame, root: str) -> bool:
+    """Publish a table when it is not empty and differs from the last published one, as a set of rows."""
+    spark = current.sparkSession
+    current = current.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if current.isEmpty():
+            return False
+        if last_published(spark, root) is not None:
+            last = latest_published(spark, root).select(*current.columns)
+            if last.exceptAll(current).isEmpty() and current.exceptAll(last).isEmpty():
+                return False
+        publish(current.withColumn("version", F.current_timestamp()), root)
+        return True
+    finally:
+        current.unpersist()
+
+
+def publish_new(projection: DataFrame, compare: list[str], root: str, gate: Callable[[DataFrame], DataFrame] | None = None,
+                fmt: str = "parquet", distinct: bool = False, **options: str) -> None:
+    """Publish the versions of ``projection`` that are newer than the last published one and differ from it.
+
+    Older versions are filtered out before anything is read for them, so a
+    run costs as much as what arrived since the last one.  ``gate`` tells the
+    valid versions of the new rows (by default every one); the others are
+    logged.  New versions are compared, in order, with the last published one
+    and with each other; without a change nothing is written.
+    """
+    spark, last = projection.sparkSession, last_published(projection.sparkSession, root)
+    columns = projection.columns
+    if last is not None:
+        projection = projection.where(F.col("version") > F.lit(last))
+    projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
+    decisions = None
+    try:
+        versions = projection.select("version").distinct()
+        valid = versions if gate is None else gate(projection).select("version").distinct()
+        for row in versions.join(valid, "version", "left_anti").collect() if gate is not None else []:
+            log.warning("%s: version %s failed its gate and is not published", root, row["version"])
+        if valid.isEmpty():
+            return
+        rows = projection
+        if last is not None:
+            schema = T.StructType([projection.schema[c] for c in columns])
+            rows = rows.unionByName(latest_published(spark, root, schema, fmt, **options).select(*columns))
+            valid = valid.unionByName(spark.createDataFrame([(last,)], "version timestamp"))
+        # One row for each version: kept, so that writing the chosen rows doesn't decide again.
+        decisions = publish_decisions(rows, "version", compare, valid, baseline=last, distinct=distinct).persist()
+        if not decisions.where("publish").isEmpty():
+            publish(published_rows(projection, "version", decisions), root, "version", fmt, **options)
+    finally:
+        if decisions is not None:
+            decisions.unpersist()
+        projection.unpersist()

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightdesk.functions import formats as fm
 from nightdesk.operators.snapshots import latest_rows
-from nightdesk.operators.versions import publish, read_manifest, read_published
+from nightdesk.operators.versions import publish_if_changed, read_manifest, read_published
 from nightdesk.plans import maps, print_tables, refresh, wire
 from nightdesk.plans.common import in_state
 from nightdesk.session import shared_dir
 from nightdesk.sources import landing
-from nightdesk.sources.sinks import write_print_table, write_text_report
+from nightdesk.sources.sinks import write_csv, write_print_table, write_text_report
 from nightdesk.sources.tables import WIRE_COLUMNS, read_table, wire_results
 
 log = logging.getLogger(__name__)
@@ -38,28 +38,11 @@ def latest_wire_snapshot(spark: SparkSession, data_dir: str, path: str | None =
     return pin_latest(wire_results(spark, data_dir), path or shared_dir(spark, "pinned", "wire"))
 
 
-def publish_list_if_changed(current: DataFrame, root: str) -> bool:
-    """Publish a list when it is non-empty and differs from the last published one (as a set of rows)."""
-    spark = current.sparkSession
-    manifest = read_manifest(spark, root)
-    current = current.distinct()
-    if current.isEmpty():
-        return False
-    if not manifest.isEmpty():
-        last = read_published(spark, root).join(
-            manifest.agg(F.max("version").alias("version")), "version", "left_semi").drop("version")
-        same = last.exceptAll(current).isEmpty() and current.exceptAll(last).isEmpty()
-        if same:
-            return False
-    publish(current.withColumn("version", F.current_timestamp()), root)
-    return True
-
-
 def incumbents_export(spark: SparkSession, data_dir: str, statename: str | None = None,
                       root: str | None = None) -> DataFrame:
     """One state's incumbents; the list is published when it is non-empty and changed."""
     current = wire.incumbents_list(spark, data_dir, statename)
-    publish_list_if_changed(current, root or shared_dir(spark, "published", "incumbents"))
+    publish_if_changed(current, root or shared_dir(spark, "published", "incumbents"))
     return current
 
 
@@ -67,7 +50,7 @@ def uncontested_export(spark: SparkSession, data_dir: str, statename: str | None
                        root: str | None = None) -> DataFrame:
     """One state's uncontested candidates; the list is published when it is non-empty and changed."""
     current = wire.uncontested_list(spark, data_dir, statename)
-    publish_list_if_changed(current, root or shared_dir(spark, "published", "uncontested"))
+    publish_if_changed(current, root or shared_dir(spark, "published", "uncontested"))
     return current
 
 
@@ -87,30 +70,26 @@ def print_bundle(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
     products = {}
     topline = print_tables.topline_lines(pinned, holdovers)
-    write_text_report(topline, f"{base}/topline", print_tables.SECTION_ORDER)
     products["topline"] = topline
     electoral = print_tables.format_electoral_table(print_tables.electoral_table_rows(pinned, states))
-    write_print_table(electoral, f"{base}/electoral_table")
     products["electoral_table"] = electoral
     for office, name in (("President", "county_table_president"), ("U.S. Senate", "county_table_senate")):
         table = print_tables.format_county_table(print_tables.county_table_rows(in_feed_state, office))
-        write_print_table(table, f"{base}/{name}")
         products[name] = table
-    state_map = maps.unit_tallies(maps._president(pinned, "state"), "statepostal")
-    state_map = state_map.select(
-        "statepostal", maps.winner_only().alias("winner_only"),
-        maps._party_fill(maps.winner_only(), maps.STATE_WINNER_FILL).alias("fill"))
-    write_print_table(state_map.withColumn("row_no", F.row_number().over(
-        Window.orderBy("statepostal"))), f"{base}/electoral_map",
-        sep=",")
-    products["electoral_map"] = state_map
-    county_map = maps.unit_tallies(maps._president(in_feed_state, "county"), "reportingunitname").select(
-        F.col("reportingunitname").alias("county"), maps.leader().alias("leader"),
-        maps._party_fill(maps.leader(), maps.COUNTY_LEADER_FILL).alias("fill"))
-    write_print_table(county_map.withColumn("row_no", F.row_number().over(
-        Window.orderBy("county"))), f"{base}/county_map", sep=",")
-    products["county_map"] = county_map
-    rows = [(name, f"{base}/{name}", df.count()) for name, df in products.items()]
+    products["electoral_map"] = maps.state_outcomes(pinned, states, maps.boundaries(spark, data_dir, "states"))
+    products["county_map"] = maps.county_leaders(in_feed_state, maps.boundaries(spark, data_dir, "state_counties"))
+    rows = []
+    for name, product in products.items():
+        # One page or map each: kept while it is written and counted.
+        product = product.persist()
+        if name == "topline":
+            write_text_report(product, f"{base}/{name}", print_tables.SECTION_ORDER)
+        elif name.endswith("_map"):
+            write_csv(product, f"{base}/{name}")
+        else:
+            write_print_table(product, f"{base}/{name}")
+        rows.append((name, f"{base}/{name}", product.count()))
+        product.unpersist()
     pinned.unpersist()
     return spark.createDataFrame(rows, "product string, path string, rows long")
 

@@ -23,18 +23,29 @@ from nightdesk.sources.tables import read_table, sos_lines
 RACE = ["feed", "county_id_sos", "office_id", "district"]
 
 
+def _of_one_round(lines: DataFrame, round_: DataFrame) -> DataFrame:
+    """The lines of the one round in ``round_``, filtered in the scan, before repeated lines are removed."""
+    return lines.where(F.col("fetched_at") == round_.select("fetched_at").scalar())
+
+
 def latest_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows of the newest round in which every expected local feed arrived."""
     lines = sos_lines(spark, data_dir)
-    rows = sf.decode_state_feed(lines).rows
-    return sf.rows_of_round(rows, sf.latest_complete_round(lines))
+    return sf.decode_state_feed(_of_one_round(lines, sf.latest_complete_round(lines))).rows
+
+
+def newest_rows_of_each_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows of every feed, each from its own newest round with real content."""
+    lines = sos_lines(spark, data_dir)
+    newest = sf.feed_lengths(lines).where(F.col("chars") > sf.MIN_FEED_CHARS).groupBy("feed").agg(
+        F.max("fetched_at").alias("fetched_at"))
+    return sf.decode_state_feed(lines.join(F.broadcast(newest), ["feed", "fetched_at"], "left_semi")).rows
 
 
 def latest_feed_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Parsed rows of one feed from its newest round with real content (over 100 characters)."""
     lines = sos_lines(spark, data_dir).where(F.col("feed") == feed)
-    rows = sf.decode_state_feed(lines).rows
-    return sf.rows_of_round(rows, sf.latest_long_round(lines, feed))
+    return sf.decode_state_feed(_of_one_round(lines, sf.latest_long_round(lines, feed))).rows
 
 
 def contested(rows: DataFrame, race: list[str] | None = None) -> DataFrame:

@@ -1,17 +1,16 @@
 """Live refresh jobs: project each version, gate it, compare it and publish what changed.
 
 A version is a wire snapshot (``snapshot_at``) or a state-feed fetch round
-(``fetched_at``).  Each job builds its projection for every version of the
-input at once, decides with one distributed comparison which versions to
-publish (see ``operators.versions``), writes those versions and then their
-manifest entries, and returns what was published, read back.
+(``fetched_at``).  Each job takes the versions that are newer than the last
+one it published, decides with one distributed comparison which of them to
+publish (see ``operators.versions``), writes those and then their manifest
+entries, and returns all that was published, read back.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,16 +18,16 @@ from pyspark.sql import types as T
 from nightdesk.functions import formats as fm
 from nightdesk.functions import headings as hd
 from nightdesk.operators.enrich import choose_place, keyed_cities, keyed_schools, place_choices, school_row_key
-from nightdesk.operators.versions import publish, publish_decisions, published_rows, read_published
+from nightdesk.operators.versions import publish_new, read_published
 from nightdesk.plans.common import in_state
 from nightdesk.session import shared_dir
 from nightdesk.sources import state_feed as sf
+from nightdesk.sources.sinks import PLAIN_CSV
 from nightdesk.sources.tables import read_table, sos_lines, wire_results
 
-log = logging.getLogger(__name__)
-
 # CSV feeds keep microseconds and the zone offset, so they read back exactly.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Texts keep their outer blanks, and quotes are doubled as other readers expect.
+CSV_OPTIONS = {**PLAIN_CSV, "header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # ---------------------------------------------------------------- wire projections
 
@@ -68,49 +67,30 @@ def county_projection(wire: DataFrame) -> DataFrame:
     return _wire_projection(wire, keep, COUNTY_COLUMNS)
 
 
-def gated_publish(projection: DataFrame, compare: list[str], valid: DataFrame, root: str,
-                  fmt: str = "parquet", single_file: bool = False, distinct: bool = False,
-                  **options: str) -> DataFrame:
-    """Publish the valid versions of a projection that differ from the previous valid one.
-
-    ``valid`` is a small frame of the versions that passed the gate.  Returns
-    the published rows read back from ``root``.
-    """
-    spark = projection.sparkSession
-    projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
-    # One row per version: cached so writing the chosen rows does not decide again.
-    decisions = publish_decisions(projection, "version", compare, valid, distinct=distinct).persist()
-    try:
-        chosen = published_rows(projection, "version", decisions)
-        publish(chosen, root, "version", fmt, single_file, **options)
-    finally:
-        decisions.unpersist()
-        projection.unpersist()
+def gated_publish(projection: DataFrame, compare: list[str], root: str,
+                  gate: Callable[[DataFrame], DataFrame] | None = None, fmt: str = "parquet",
+                  distinct: bool = False, **options: str) -> DataFrame:
+    """Publish what is new and changed in a projection, and return all published rows read back from ``root``."""
+    publish_new(projection, compare, root, gate, fmt, distinct, **options)
     schema = T.StructType([projection.schema[c] for c in projection.columns])
-    return read_published(spark, root, schema, fmt, **options).select(*projection.columns)
+    return read_published(projection.sparkSession, root, schema, fmt, **options).select(*projection.columns)
 
 
-def _warn_invalid(versions: DataFrame, valid: DataFrame, job: str) -> None:
-    """Log the versions that failed their gate (one value per snapshot, read on the driver)."""
-    for row in versions.join(valid, "version", "left_anti").collect():
-        log.warning("%s: version %s failed its gate and is not published", job, row["version"])
+def with_national_rows(rows: DataFrame) -> DataFrame:
+    """Versions that hold a national row."""
+    return rows.groupBy("version").agg(F.bool_or(F.col("level") == "national").alias("ok")).where("ok").select("version")
 
 
 def national_results_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish national and state results per snapshot when they change; a snapshot needs a national row."""
-    proj = national_projection(wire_results(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = proj.groupBy("version").agg(F.bool_or(F.col("level") == "national").alias("ok")).where("ok").select(
-        "version")
-    _warn_invalid(proj.select("version").distinct(), valid, "national_results_refresh")
-    return gated_publish(proj, NATIONAL_COLUMNS, valid, root or shared_dir(spark, "published", "national"),
-                         distinct=True)
+    return gated_publish(national_projection(wire_results(spark, data_dir)), NATIONAL_COLUMNS,
+                         root or shared_dir(spark, "published", "national"), with_national_rows, distinct=True)
 
 
 def statewide_results_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish statewide down-ballot results per snapshot when they change."""
     proj = statewide_projection(wire_results(spark, data_dir))
-    valid = proj.select("version").distinct()
-    return gated_publish(proj, STATEWIDE_COLUMNS, valid, root or shared_dir(spark, "published", "statewide"),
+    return gated_publish(proj, STATEWIDE_COLUMNS, root or shared_dir(spark, "published", "statewide"),
                          distinct=True)
 
 
@@ -119,8 +99,7 @@ def county_results_refresh(spark: SparkSession, data_dir: str, statename: str |
     """Publish one state's President and U.S. Senate results by county when they change."""
     wire = in_state(wire_results(spark, data_dir), read_table(spark, data_dir, "counties"), statename)
     proj = county_projection(wire)
-    valid = proj.select("version").distinct()
-    return gated_publish(proj, COUNTY_COLUMNS, valid, root or shared_dir(spark, "published", "county"),
+    return gated_publish(proj, COUNTY_COLUMNS, root or shared_dir(spark, "published", "county"),
                          distinct=True)
 
 
@@ -182,23 +161,26 @@ LOCAL_KEY = ["officename", "office_id", "county_id_sos", "district", "full_name"
 COUNT_MEASURES = ["votecount", "precinctsreporting"]
 
 
-def local_summary_rows(lines: DataFrame, cities: DataFrame, schools: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The combined local summary of every complete round, and the rounds that pass the gate."""
+def local_summary_rows(lines: DataFrame, cities: DataFrame, schools: DataFrame) -> DataFrame:
+    """The combined local summary of every complete round."""
     rows = sf.decode_state_feed(lines).rows
     complete = sf.feed_completeness(lines).where("complete").select("fetched_at")
     rows = rows.join(F.broadcast(complete), "fetched_at", "left_semi")
     rows = local_rows(rows).where(~F.col("full_name").eqNullSafe(F.lit("WRITE-IN")))
-    summary = enrich_local(rows, cities, schools).select(*LOCAL_SUMMARY_COLUMNS)
-    valid = summary.where(F.col("officename") == "Supreme and Appeals Court").select("version").distinct()
-    return summary, valid
+    return enrich_local(rows, cities, schools).select(*LOCAL_SUMMARY_COLUMNS)
+
+
+def with_court_rows(summary: DataFrame) -> DataFrame:
+    """Versions of the local summary that hold a race for the highest courts."""
+    return summary.where(F.col("officename") == "Supreme and Appeals Court").select("version").distinct()
 
 
 def local_summary_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Combine the local feed groups of each complete round and publish changed versions."""
-    summary, valid = local_summary_rows(
+    summary = local_summary_rows(
         sos_lines(spark, data_dir), read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "schools"))
-    return gated_publish(summary, [*LOCAL_KEY, *COUNT_MEASURES], valid,
-                         root or shared_dir(spark, "published", "local_summary"))
+    return gated_publish(summary, [*LOCAL_KEY, *COUNT_MEASURES],
+                         root or shared_dir(spark, "published", "local_summary"), with_court_rows)
 
 
 STATE_SUMMARY_COLUMNS = ["version", "officename", "statepostal", "full_name", "party", "votecount", "votepct",
@@ -222,9 +204,8 @@ def state_summary_refresh(spark: SparkSession, data_dir: str, root: str | None =
     """Normalise the judicial, county, local and school feeds to the wire shape and publish changes."""
     rows = wire_shape(local_rows(sf.decode_state_feed(sos_lines(spark, data_dir)).rows), "statewide")
     summary = rows.select(*STATE_SUMMARY_COLUMNS)
-    valid = summary.select("version").distinct()
     key = ["officename", "county_id_sos", "seatname", "full_name"]
-    return gated_publish(summary, [*key, *COUNT_MEASURES], valid,
+    return gated_publish(summary, [*key, *COUNT_MEASURES],
                          root or shared_dir(spark, "published", "state_summary"))
 
 
@@ -253,8 +234,7 @@ def place_results_refresh(spark: SparkSession, data_dir: str, place: str | None
     else:
         rows = rows.withColumn("party", F.lit(""))
     out = rows.select(*PLACE_COLUMNS)
-    valid = out.select("version").distinct()
-    return gated_publish(out, ["seatname", "full_name", *COUNT_MEASURES], valid,
+    return gated_publish(out, ["seatname", "full_name", *COUNT_MEASURES],
                          root or shared_dir(spark, "published", "place"))
 
 
@@ -271,17 +251,16 @@ def president_precinct_refresh(spark: SparkSession, data_dir: str, parties: tupl
         {"officename": hd.office_class("seatname"), "lastupdated": F.col("fetched_at"),
          "version": F.col("fetched_at")})
     out = rows.select(*PRECINCT_COLUMNS)
-    valid = out.select("version").distinct()
     key = ["county_id_sos", "precinct_id", "office_id", "full_name"]
-    return gated_publish(out, [*key, "votecount"], valid, root or shared_dir(spark, "published", "president_precinct"),
-                         fmt="csv", single_file=True, header="true", timestampFormat=CSV_TIMESTAMP_FORMAT)
+    return gated_publish(out, [*key, "votecount"], root or shared_dir(spark, "published", "president_precinct"),
+                         fmt="csv", **CSV_OPTIONS)
 
 
 MAP_FEED_COLUMNS = ["version", "officename", "precinct_id", "full_name", "party", "votecount", "votepct", "level",
                     "county_fips", "lastupdated"]
 
 
-def precinct_map_rows(lines: DataFrame, counties: DataFrame) -> tuple[DataFrame, DataFrame]:
+def precinct_map_rows(lines: DataFrame, counties: DataFrame) -> DataFrame:
     """The flat presidential precinct feed of every round whose file has real content.
 
     The precinct lookup contributes no column to this feed, so it is not
@@ -299,25 +278,12 @@ def precinct_map_rows(lines: DataFrame, counties: DataFrame) -> tuple[DataFrame,
         F.lit("p").alias("level"),
         F.substring(F.col("_fips"), -3, 3).alias("county_fips"),
         F.col("fetched_at").alias("lastupdated"),
-        "county_id_sos",
     )
-    return rows, rows.select("version").distinct()
+    return rows
 
 
 def precinct_map_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the presidential precinct map feed (gzipped CSV) when its counts change."""
-    rows, valid = precinct_map_rows(sos_lines(spark, data_dir), read_table(spark, data_dir, "counties"))
-    compare = ["county_id_sos", "precinct_id", "full_name", "votecount"]
-    root = root or shared_dir(spark, "published", "precinct_map")
-    spark_rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    decisions = publish_decisions(spark_rows, "version", compare, valid).persist()
-    try:
-        chosen = published_rows(spark_rows, "version", decisions).select(*MAP_FEED_COLUMNS)
-        publish(chosen, root, "version", "csv", True, header="true", compression="gzip",
-                timestampFormat=CSV_TIMESTAMP_FORMAT)
-    finally:
-        decisions.unpersist()
-        spark_rows.unpersist()
-    schema = T.StructType([rows.schema[c] for c in MAP_FEED_COLUMNS])
-    return read_published(spark, root, schema, "csv", header="true", timestampFormat=CSV_TIMESTAMP_FORMAT).select(
-        *MAP_FEED_COLUMNS)
+    rows = precinct_map_rows(sos_lines(spark, data_dir), read_table(spark, data_dir, "counties"))
+    return gated_publish(rows, ["county_fips", "precinct_id", "full_name", "votecount"],
+                         root or shared_dir(spark, "published", "precinct_map"), fmt="csv", compression="gzip", **CSV_OPTIONS)

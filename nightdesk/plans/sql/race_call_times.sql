@@ -12,6 +12,7 @@ first_call AS (
 )
 SELECT f.raceid, min(p.statepostal) AS statepostal, min(p.officename) AS officename, f.first_called_at,
        min(CASE WHEN p.snapshot_at = f.first_called_at THEN p.call_polid END) AS winner_polid,
-       bool_or(p.snapshot_at > f.first_called_at AND NOT p.called) AS retracted
+       (SELECT count(DISTINCT w.snapshot_at) FROM wire_results w WHERE w.snapshot_at > f.first_called_at)
+           > count(*) FILTER (WHERE p.called AND p.snapshot_at > f.first_called_at) AS retracted
 FROM first_call f JOIN per_snap p USING (raceid)
 GROUP BY f.raceid, f.first_called_at

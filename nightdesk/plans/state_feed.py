@@ -190,8 +190,10 @@ def supporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_supporting_tables(records: DataFrame, path: str) -> None:
-    """One NDJSON file per lookup, under ``<path>/table=<name>``."""
-    records.select("table", "record").repartition("table").write.mode("errorifexists").partitionBy("table").text(path)
+    """One NDJSON file per lookup, under ``<path>/table=<name>``: objects of ``lookup``, the key, and ``record``."""
+    key = F.to_json(F.struct("lookup"))
+    line = F.concat(F.left(key, F.length(key) - 1), F.lit(',"record":'), "record", F.lit("}"))
+    records.select("table", line.alias("line")).repartition("table").write.mode("errorifexists").partitionBy("table").text(path)
 
 
 def supporting_tables_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 Data is written first, partitioned by version into a fresh batch folder, and
 a small marker row per complete version (naming its batch) is appended
 afterwards.  Nothing is overwritten or deleted; readers take each version
-from one marked batch, so a replayed or abandoned landing is harmless.  Streams watch the markers, so they only ever see
-versions whose rows have all landed.
+from its newest marked batch, so a corrected landing replaces the one before and an abandoned one is
+harmless.  Streams watch the markers, so they only ever see versions whose rows have all landed.
 """
 
 from __future__ import annotations
@@ -35,16 +35,15 @@ def _id(col: str):
 def _land(rows: DataFrame, root: str, key: str, time_col: str, batch_versions: DataFrame) -> None:
     """Write rows into ``data/<key>=.../batch=<new batch>``, then append this batch's markers.
 
-    Rows are not gathered by version before writing: a version is written
-    by every task that holds some of it, so one big snapshot never lands in
-    a single task.  Marker counts are read back from the written partitions
+    Rows are rebalanced by version: a small one becomes one file, and a large
+    one is split over several tasks.  Marker counts are read back from the written partitions
     (partition columns only, so from file metadata).
     """
     spark = rows.sparkSession
     batch = new_batch()
     (
         rows.withColumn("batch", F.lit(batch))
-        .sortWithinPartitions(key)
+        .hint("rebalance", key)
         .write.mode("append")
         .partitionBy(key, "batch")
         .parquet(f"{root}/data")
@@ -73,15 +72,15 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
     _land(rows, root, "round_id", "fetched_at", lines.select("fetched_at"))
 
 
-def first_batches(markers: DataFrame, key: str) -> DataFrame:
-    """One batch per landed version (the first, if a version was landed more than once)."""
-    return markers.groupBy(key).agg(F.min("batch").alias("batch"))
+def newest_batches(markers: DataFrame, *key: str) -> DataFrame:
+    """One batch per landed version: the newest, if a version was landed more than once."""
+    return markers.groupBy(*key).agg(F.max("batch").alias("batch"))
 
 
 def _read_landed(spark: SparkSession, root: str, key: str, schema: T.StructType) -> DataFrame:
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
     marks = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(f"{root}/_landed")
-    return data.join(F.broadcast(first_batches(marks, key)), [key, "batch"], "left_semi").drop(key, "batch")
+    return data.join(F.broadcast(newest_batches(marks, key)), [key, "batch"], "left_semi").drop(key, "batch")
 
 
 def landed_wire(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Text kept exactly: outer blanks stay, and a quote within quotes is doubled.
+PLAIN_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a table under ``path`` and return it read back.
 
@@ -33,15 +37,14 @@ def write_print_table(table: DataFrame, path: str, sep: str = ";") -> None:
         .select(*cols)
         .write.mode("errorifexists")
         .option("header", "true")
-        .option("sep", sep)
-        .option("emptyValue", "")
+        .options(sep=sep, emptyValue="", **PLAIN_CSV)
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", gzip: bool = False) -> None:
     """A web feed as CSV with a header, optionally gzipped."""
-    writer = df.write.mode("errorifexists").option("header", "true").option("sep", sep)
+    writer = df.write.mode("errorifexists").options(header="true", sep=sep, **PLAIN_CSV)
     if gzip:
         writer = writer.option("compression", "gzip")
     writer.csv(path)

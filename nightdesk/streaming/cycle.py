@@ -1,10 +1,10 @@
 """One election-night refresh cycle.
 
 Each cycle runs the three wire refresh jobs; every fifth cycle also runs the
-two state-feed jobs, which respects the state feed's request limit.  The
+local summary and the precinct map feed, which respects the state feed's request limit.  The
 repetition itself belongs to the trigger that calls this (a stream trigger
-or a job scheduler); each job is idempotent, so a repeated cycle publishes
-nothing new.
+or a job scheduler); each job publishes only what is newer than its last
+version and differs from it, so a repeated cycle publishes nothing new.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ WIRE_JOBS = {
 }
 STATE_FEED_JOBS = {
     "local_summary": refresh.local_summary_refresh,
-    "state_summary": refresh.state_summary_refresh,
+    "precinct_map": refresh.precinct_map_feed,
 }
 STATE_FEED_EVERY = 5
 

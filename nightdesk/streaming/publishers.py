@@ -12,50 +12,27 @@ only ever names versions whose rows have all landed.  For each micro-batch:
 4. changed versions are written, then recorded in the manifest.
 
 Progress lives in the stream checkpoint and in the manifest.  A batch that
-fails after writing data but before its manifest entry is re-run on
-restart and overwrites the same version partitions, so nothing is published
-twice and nothing is lost.
+fails after writing data but before its manifest entry is run again on
+restart and writes a new batch folder; readers only see what the manifest
+lists, so nothing is published twice and nothing is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightdesk.operators.versions import last_published, publish, publish_decisions, published_rows, read_published
+from nightdesk.operators.versions import last_published, publish_new
 from nightdesk.plans import refresh
 from nightdesk.sources import landing
 
 
-def _with_baseline(spark: SparkSession, projection: DataFrame, valid: DataFrame, publish_root: str, last):
-    """Add the last published version's rows as the comparison baseline."""
-    if last is None:
-        return projection, valid
-    base = read_published(spark, publish_root).where(F.col("version") == F.lit(last)).select(*projection.columns)
-    base_version = spark.createDataFrame([(last,)], "version timestamp")
-    return base.unionByName(projection), valid.unionByName(base_version)
-
-
-def _publish_new(spark: SparkSession, projection: DataFrame, valid: DataFrame, compare: list[str],
-                 publish_root: str, last, **options: str) -> None:
-    projection, valid = _with_baseline(spark, projection, valid, publish_root, last)
-    # The batch's rows are read several times while deciding; keep them, and the decisions, once.
-    projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
-    decisions = publish_decisions(projection, "version", compare, valid, baseline=last).persist()
-    try:
-        publish(published_rows(projection, "version", decisions), publish_root, "version", **options)
-    finally:
-        decisions.unpersist()
-        projection.unpersist()
-
-
 def _new_versions(markers: DataFrame, time_col: str, id_col: str, last) -> DataFrame:
     """The marked versions newer than ``last``, each with one landed batch."""
-    new = markers.groupBy(time_col, id_col).agg(F.min("batch").alias("batch"))
+    new = landing.newest_batches(markers, time_col, id_col)
     if last is not None:
         new = new.where(F.col(time_col) > F.lit(last))
     return new
@@ -72,10 +49,7 @@ def wire_batch_handler(spark: SparkSession, landing_root: str, publish_root: str
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")
         rows = data.join(F.broadcast(new.select("snapshot_id", "batch")), ["snapshot_id", "batch"], "left_semi").drop(
             "snapshot_id", "batch")
-        proj = refresh.national_projection(rows)
-        valid = proj.groupBy("version").agg(F.bool_or(F.col("level") == "national").alias("ok")).where(
-            "ok").select("version")
-        _publish_new(spark, proj, valid, refresh.NATIONAL_COLUMNS, publish_root, last)
+        publish_new(refresh.national_projection(rows), refresh.NATIONAL_COLUMNS, publish_root, refresh.with_national_rows)
 
     return handle
 
@@ -92,9 +66,8 @@ def state_feed_batch_handler(spark: SparkSession, landing_root: str, publish_roo
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")
         lines = data.join(F.broadcast(new.select("round_id", "batch")), ["round_id", "batch"], "left_semi").drop(
             "round_id", "batch")
-        summary, valid = refresh.local_summary_rows(lines, cities, schools)
         compare = [*refresh.LOCAL_KEY, *refresh.COUNT_MEASURES]
-        _publish_new(spark, summary, valid, compare, publish_root, last)
+        publish_new(refresh.local_summary_rows(lines, cities, schools), compare, publish_root, refresh.with_court_rows)
 
     return handle
 
