@@ -18,7 +18,7 @@ from nightdesk.llm.tables import read_table, stored
 #: Stretches of the order that are never split; only their sums reach the driver.
 CELLS = 1 << 16
 #: A cell's rows are numbered in parts of about this many rows, or of a cell's mean number if that is more.
-PART_ROWS = 4_096
+PART_ROWS = 1_024
 
 
 def cuts_within(capacity: int, ends: list[int]) -> list[int]:

@@ -171,11 +171,10 @@ def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", id_col: st
     def write(texts, new):
         return texts.combine(new, lambda t, own: replace(t, {(e["kind"], e["value"]): e["surrogate"] for e in own}))
 
-    # Only texts with entities go through Python again.
-    with_new = joined.where("new is not null").withColumn("text", write("text", "new"))
-    whole = joined.where("new is null").unionByName(with_new)
+    # Only texts with entities are sent to Python again.
+    written = write(F.when(F.col("new").isNotNull(), F.col("text")), F.coalesce("new", F.array().cast(joined.schema["new"].dataType)))
     n = F.coalesce(F.size("new"), F.lit(0)).alias("n_entities")
-    return whole.select(*(F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns), n)
+    return joined.withColumn("text", F.coalesce(written, "text")).select(*(F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns), n)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str, key: bytes = b"nightdesk") -> DataFrame:
