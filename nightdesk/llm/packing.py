@@ -19,7 +19,7 @@ from nightdesk.llm.tables import read_table
 from nightdesk.llm.token_ids import token_ids
 
 #: Tokens that a task packs together at most; their ids take 4 bytes each.
-HELD = 1 << 23
+HELD = 1 << 22
 
 
 class OpenSequences:

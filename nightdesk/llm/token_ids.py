@@ -21,10 +21,10 @@ from tokenizers import Tokenizer
 
 #: The split pattern of byte-level BPE vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered by each worker process, at most; about 120 MB.
-REMEMBERED = 500_000
+#: Words remembered by each worker process, at most; about 80 MB.
+REMEMBERED = 300_000
 #: Bytes of text whose words are looked up together.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 23
 _CUTS = re.compile(r"(?<=\S)(?=[ \t\n\r\f\v])")
 #: Characters that every Unicode version puts into the same classes.
 _PLAIN = re.compile(r"[\x00-ɏ]*")
