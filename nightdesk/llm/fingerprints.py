@@ -1,8 +1,8 @@
 """128-bit SimHash fingerprints of documents, and all pairs of them within a Hamming radius.
 
-Everything is built-in expressions.  A document's terms are pairs of neighbouring words; each votes on every bit
-with its hash, as often as it occurs.  Votes are summed up several bits to a long, since 128 separate sums would
-be much slower.
+Everything is built-in expressions that Spark compiles, which those with lambdas are not.  A document's terms are
+pairs of neighbouring words; each votes on every bit with its hash, as often as it occurs.  Votes are summed up
+several bits to a long, since 128 separate sums would be much slower.
 """
 
 from __future__ import annotations
@@ -19,12 +19,9 @@ TERMS = 1 << 15
 _LANES = 0x0001000100010001
 
 
-def terms(text: Column) -> Column:
-    """Neighbouring words of a text in lower case, two by two; a single word is one term."""
-    words = F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
-    return F.when(F.size(words) < 2, words).otherwise(
-        F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
-                   lambda a, b: F.concat(a, F.lit(" "), b)))
+def terms(words: str) -> Column:
+    """Each word of an array column together with the next one, the last by itself."""
+    return F.arrays_zip(F.col(words).alias("word"), F.slice(words, F.lit(2), F.size(words)).alias("next"))
 
 
 def fingerprint(texts: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -34,8 +31,9 @@ def fingerprint(texts: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     empty and wordless texts have 0.  Repeated rows each get theirs, an empty table gives none, and columns not in
     ``keep`` are ignored.
     """
-    rows = texts.select(*keep, F.monotonically_increasing_id().alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    each = rows.select(*keep, "_row", F.posexplode_outer(terms(F.col("_text"))).alias("_at", "_term"))
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[\s\p{Punct}]+"), "")
+    rows = texts.select(*keep, F.monotonically_increasing_id().alias("_row"), words.alias("_words"))
+    each = rows.select(*keep, "_row", F.posexplode_outer(terms("_words")).alias("_at", "_term"))
     halves = {"high": F.xxhash64("_term"), "low": F.xxhash64("_term", F.lit(1))}
     hashed = each.select(
         *keep, "_row", (F.col("_at") / TERMS).cast("int").alias("_go"), F.col("_term").isNotNull().cast("long").alias("_one"),
