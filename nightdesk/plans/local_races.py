@@ -90,16 +90,35 @@ def race_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_header_rows(contested_races(spark, data_dir))
 
 
-def listing_heading_rows(races: DataFrame, order: list) -> DataFrame:
+def numbered(df: DataFrame, order: list) -> DataFrame:
+    """A listing's rows numbered from 1 in print order, whose first column is their place.
+
+    Rows are numbered within each place and moved up by the rows of the places
+    before it, so only one row for each place is ordered in a single window.
+    """
+    place, *within = order
+    ahead = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    places = df.groupBy(F.col(place).alias("_place")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_place", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_before"))
+    own = df.withColumn("_own", F.row_number().over(Window.partitionBy(place).orderBy(*within)))
+    return own.join(places, F.col(place).eqNullSafe(F.col("_place"))).withColumn(
+        "row_no", (F.col("_before") + F.col("_own")).cast("int")).drop("_place", "_before", "_own")
+
+
+def listing_heading_rows(races: DataFrame, order: list[str]) -> DataFrame:
     """Number the races of one listing and suppress a heading equal to the previous race's.
 
-    A listing is one printed report of a region's races, so it is ordered in
-    a single window.
+    The first race of a place follows the last one of the place before, which
+    is looked up by its number; all others follow a race of their own place.
     """
-    w = Window.orderBy(*order)
-    numbered = races.withColumn("row_no", F.row_number().over(w))
-    prev = F.lag("heading").over(Window.orderBy("row_no"))
-    return numbered.withColumn("show_heading", prev.isNull() | ~prev.eqNullSafe(F.col("heading")))
+    place = order[0]
+    rows = numbered(races, order)
+    own = Window.partitionBy(place).orderBy("row_no")
+    lasts = rows.groupBy(place).agg(F.max_by("heading", "row_no").alias("_last"), F.max("row_no").alias("_end")).select(
+        "_last", (F.col("_end") + 1).alias("row_no"))
+    linked = rows.withColumn("_lag", F.lag("heading").over(own)).join(lasts, "row_no", "left")
+    prev = F.coalesce("_lag", "_last")
+    return linked.withColumn("show_heading", prev.isNull() | ~prev.eqNullSafe(F.col("heading"))).drop("_lag", "_last")
 
 
 def listing_headings(spark: SparkSession, data_dir: str, region: list[str] | None = None) -> DataFrame:
@@ -123,11 +142,6 @@ RACE_COLUMNS = ["office_id", "seatname", "district", "cand_order", "full_name",
                 "precinctsreporting", "precinctstotal", "votecount", "votepct_100", "votes_office", "location_name"]
 
 
-def numbered(df: DataFrame, order: list) -> DataFrame:
-    """A listing's rows numbered in print order (one report, one ordered window)."""
-    return df.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-
-
 def race_order() -> list:
     """Print order of regional race listings: place, office, district, votes descending, ballot order, name."""
     return ["location_name", "office_id", "district", F.col("votecount").desc_nulls_last(), "cand_order",
