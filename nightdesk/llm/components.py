@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightdesk.llm.tables import stored
@@ -23,6 +23,19 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
+def meeting_places(group: str, member: str, size: str, together: int) -> Column:
+    """Keys of the places where a member of a group of ``size`` meets all others, about ``together`` at most in each.
+
+    A larger group is dealt out by a hash of its members, and every two of its parts meet in a place of their own.
+    """
+    parts = F.ceil(2 * F.col(size) / together).cast("int")
+    own = F.pmod(F.xxhash64(F.col(member), F.lit(together)), parts).cast("int")
+    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda other: other != own)
+    return F.when(F.col(size) > together, F.transform(
+        others, lambda other: F.xxhash64(F.col(group), F.least(own, other), F.greatest(own, other)),
+    )).otherwise(F.array(group))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node except the roots; ``root`` is the smallest node it reaches.
 

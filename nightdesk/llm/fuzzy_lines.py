@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightdesk.llm.components import connected_components
+from nightdesk.llm.components import connected_components, meeting_places
 from nightdesk.llm.tables import read_table, stored
 
 #: Characters in a shingle; a shorter line is one shingle.
@@ -24,6 +24,8 @@ BANDS, ROWS = 9, 3
 SIMILARITY = 0.8
 #: Different lines that a task remembers, to pass each on once.
 REMEMBERED = 1 << 20
+#: Lines compared in one place; larger groups are split, and their parts compared two by two.
+TOGETHER = 1 << 11
 _FACTORS = np.random.default_rng(7).integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(1 << 32, size=BANDS * ROWS, dtype=np.uint32)
 
@@ -116,7 +118,7 @@ def alike(lines: list[str], similarity: float = SIMILARITY) -> Iterator[tuple[in
             yield from ((line, other) for other in hit.tolist())
 
 
-def line_components(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def line_components(docs: DataFrame, text_col: str = "text", together: int = TOGETHER) -> DataFrame:
     """``(node, root)`` for lines that are like others: digests of a line and of one line for its component."""
     texts = docs.select(F.col(text_col).cast("string"))
     signed = texts.mapInArrow(_sign, "band bigint, line bigint")
@@ -127,7 +129,8 @@ def line_components(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Similar lines meet in several bands; groups of the same lines are compared once.
     group = shared.groupBy("band").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("x"), F.bit_xor(F.xxhash64("line", F.lit(1))).alias("y"))
-    shared = shared.join(group.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band"), "band", "left_semi")
+    shared = shared.join(group.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band", "n"), "band").select(
+        "line", F.explode(meeting_places("band", "line", "n", together)).alias("band"))
     wanted = shared.select("line").distinct()
     spelt = texts.mapInArrow(_spell, "line bigint, text string").join(wanted, "line", "left_semi").dropDuplicates(["line"])
     grouped = spelt.join(shared, "line").select("band", "line", "text").repartition("band").sortWithinPartitions("band")

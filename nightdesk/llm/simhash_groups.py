@@ -18,13 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightdesk.llm.components import connected_components, local_roots
+from nightdesk.llm.components import connected_components, local_roots, meeting_places
 from nightdesk.llm.tables import read_table, row_key, stored
 
 #: Buckets of up to this many fingerprints are compared side by side, larger ones member by member.
 SMALL = 48
-#: Fingerprints held at once by a task, more only where one bucket is larger.
+#: Fingerprints held at once by a task.
 HELD = 1 << 20
+#: Fingerprints compared in one place; larger buckets are split, and their parts compared two by two.
+TOGETHER = 1 << 16
 
 
 def simhash(text: str | None, shingle: int = 4) -> int:
@@ -147,7 +149,7 @@ def bucket_links(keys: np.ndarray, values: np.ndarray, radius: int) -> tuple[np.
     return values[used[moved]], values[used[root[moved]]]
 
 
-def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame:
+def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6, together: int = TOGETHER) -> DataFrame:
     """Links ``(a, b)`` whose chains connect exactly the fingerprints that chains of near pairs connect.
 
     ``prints`` has one column ``fingerprint`` of different longs.  More ``blocks`` give more tables with
@@ -158,7 +160,11 @@ def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     value = F.col("fingerprint")
     tables = F.explode(F.array(*(F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(m))) for i, m in enumerate(signed))))
-    dealt = prints.select("fingerprint", tables.alias("bucket")).repartition("bucket").sortWithinPartitions("bucket")
+    every = prints.select("fingerprint", tables.alias("bucket"))
+    large = every.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > together)
+    places = meeting_places("bucket", "fingerprint", "n", together)
+    dealt = every.join(large, "bucket", "left").select("fingerprint", F.explode(places).alias("bucket")).repartition(
+        "bucket").sortWithinPartitions("bucket")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values, held = [], [], 0
