@@ -41,16 +41,20 @@ def _plain(text: str) -> bytes:
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """Excerpts of about ``size`` bytes for each language, drawn evenly from all rows by a hash of the text.
+    """Excerpts of about ``size`` bytes for each language, drawn evenly from all different ones by their hash.
 
-    Rows without text or language are left out.  Only excerpts reach the driver, for a language three times
-    ``size`` on average.
+    Each text gives one, from a place chosen by the text's hash, so that openings that many texts share do not fill
+    a dictionary.  Rows without text or language are left out.  Only excerpts reach the driver, for a language three
+    times ``size`` on average.
     """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.left(F.col(text_col), F.lit(EXCERPT)).alias("excerpt"),
-        F.xxhash64(text_col).bitwiseAND((1 << 40) - 1).alias("draw"))
-    # One row for each language.
-    volume = rows.groupBy("lang").agg(F.sum(F.octet_length("excerpt")).alias("volume"))
+    text = F.col(text_col).cast("string")
+    start = F.pmod(F.xxhash64(text), F.greatest(F.char_length(text) - EXCERPT, F.lit(0)) + 1).cast("int") + 1
+    excerpts = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.substring(text, start, F.lit(EXCERPT)).alias("excerpt"))
+    rows = excerpts.withColumn("draw", F.xxhash64("excerpt").bitwiseAND((1 << 40) - 1))
+    # Equal excerpts count once; then one row for each language.
+    different = rows.groupBy("lang", "draw").agg(F.max(F.octet_length("excerpt")).alias("volume"))
+    volume = different.groupBy("lang").agg(F.sum("volume").alias("volume"))
     drawn = rows.join(F.broadcast(volume), "lang").where(F.col("draw") / float(1 << 40) * F.col("volume") < 3 * size)
     samples: dict[str, bytes] = {}
     for lang, _, excerpt in sorted(drawn.select("lang", "draw", "excerpt").distinct().collect()):
