@@ -25,10 +25,17 @@ SYLLABLES = {"latin": "ba be bo da de di ka ke ko la le li ma me mi na ne no ra
              "cyrillic": "ба бе бо да де ди ка ке ко ла ле ли ма ме ми на не но ра ре ри са се со та те то ва ве ви".split()}
 ENDINGS = {("latin", "m"): "n", ("latin", "f"): "na", ("cyrillic", "m"): "н", ("cyrillic", "f"): "на"}
 
+#: Labels of secrets, in any case, and what follows them.  Tokens and keys are long and without blanks; passwords in
+#: quotes may have blanks, and those without end before closing punctuation.
+_KEY_LABEL = r"(?i:token|secret|(?:api|access|private|secret)[ _-]?key)"
+_PASSWORD_LABEL = r"(?i:password|passwd|passphrase|pwd)"
+_GIVEN = r"""["']?[ \t]*[:=][ \t]*["']?"""
+_KEY = r"""(?<=")[^\s"]{16,}|[^\s"']{16,}"""
+_PASSWORD = r"""(?<=")[^"\n]{4,}(?=")|(?<=')[^'\n]{4,}(?=')|[^\s"'](?:\S{4,}[^\s"'.,;)}\]]|\S{5,})"""
 _NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 KINDS = {
     "email": r"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+",
-    "credential": r"""AKIA[0-9A-Z]{16}|(?<=token = ")[^"\s]{16,}|(?<=password=)\S{6,}""",
+    "credential": f"AKIA[0-9A-Z]{{16}}|{_KEY_LABEL}{_GIVEN}(?P<key>{_KEY})|{_PASSWORD_LABEL}{_GIVEN}(?P<password>{_PASSWORD})",
     "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){3}(?![\d.]?\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
@@ -39,22 +46,25 @@ _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KIND
 _TRACE = re.compile(r"[@\d]|(?:%s) " % "|".join(re.escape(t) for own in TITLES.values() for t in own))
 
 
-def entities(text: str | None) -> Iterator[tuple[re.Match, list[tuple[str, str]]]]:
-    """Each mention with its kinds and values, in a form that is the same for all mentions of an entity.
+def entities(text: str | None) -> Iterator[tuple[slice, list[tuple[str, str]]]]:
+    """The place of each mention with its kinds and values, in a form that is the same for all mentions of an entity.
 
     A full name consists of two entities, so that the surname alone still refers to the same person.
     """
     if not text or not _TRACE.search(text):
         return
     for match in _ENTITY.finditer(text):
-        kind, value = match.lastgroup, match[0]
+        kind = match.lastgroup
+        # Of a labelled secret, only the secret itself.
+        at = slice(*match.span("key" if match["key"] else "password" if match["password"] else 0))
+        value = text[at]
         if kind == "name":
             gender = "m" if any(text.endswith(f"{t} ", 0, match.start()) for t in TITLES["m"]) else "f"
             *given, surname = value.split(" ")
-            yield match, [(f"given {gender}", g) for g in given] + [("surname", surname)]
+            yield at, [(f"given {gender}", g) for g in given] + [("surname", surname)]
         else:
             digits = re.sub(r"\D", "", value)
-            yield match, [(kind, digits if kind in ("phone", "card") else value.lower() if kind == "email" else value)]
+            yield at, [(kind, digits if kind in ("phone", "card") else value.lower() if kind == "email" else value)]
 
 
 class _Draws:
@@ -74,8 +84,8 @@ class _Draws:
 
 def _same_form(value: str, draws: _Draws) -> str:
     """Every letter and digit replaced by one of its class; hexadecimal text stays hexadecimal."""
-    hexadecimal = re.fullmatch("[0-9a-f]+", value)
-    classes = ["0123456789", "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    lower = "abcdef" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", value) else "abcdefghijklmnopqrstuvwxyz"
+    classes = ["0123456789", lower, lower.upper()]
     return "".join(next((draws.pick(c) for c in classes if x in c), draws.pick(classes[1]) if x.isalpha() else x) for x in value)
 
 
@@ -99,6 +109,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "phone":
         return value[:-9] + draws.pick("23456789") + _same_form(value[-8:], draws)
     if kind == "credential":
+        if sum(x.isalpha() or x in "0123456789" for x in value) < 4:
+            value = "x" * len(value)  # there are too few others of the same form
         return value[:4] + _same_form(value[4:], draws) if value.startswith("AKIA") else _same_form(value, draws)
     script = "cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"
     end = ENDINGS[script, kind[-1]] if kind.startswith("given") else ""
@@ -113,12 +125,12 @@ def _written_as(mention: str, new: str) -> str:
 
 def replace(text: str | None, new: dict[tuple[str, str], str]) -> str | None:
     """``text`` with every mention of the entities in ``new`` replaced."""
-    out, at = [], 0
-    for match, found in entities(text):
+    out, end = [], 0
+    for at, found in entities(text):
         names = [new.get(entity, entity[1]) for entity in found]
-        out += [text[at:match.start()], _written_as(match[0], names[0]) if found[0][0] in ("phone", "card") else " ".join(names)]
-        at = match.end()
-    return text if not out else "".join(out) + text[at:]
+        out += [text[end:at.start], _written_as(text[at], names[0]) if found[0][0] in ("phone", "card") else " ".join(names)]
+        end = at.stop
+    return text if not out else "".join(out) + text[end:]
 
 
 def assign(found: DataFrame, key: bytes) -> DataFrame:
