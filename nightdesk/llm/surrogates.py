@@ -42,8 +42,8 @@ KINDS = {
     "name": "|".join(f"(?<={re.escape(t)} ){_NAME}(?: {_NAME})?" for own in TITLES.values() for t in own),
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-#: Texts without any of these hold no entity.
-_TRACE = re.compile(r"[@\d]|(?:%s) " % "|".join(re.escape(t) for own in TITLES.values() for t in own))
+#: Texts without any of these hold no entity: labels of secrets end in a colon or an equals sign.
+_TRACE = re.compile(r"[@\d:=]|AKIA|(?:%s) " % "|".join(re.escape(t) for own in TITLES.values() for t in own))
 
 
 def entities(text: str | None) -> Iterator[tuple[slice, list[tuple[str, str]]]]:
