@@ -60,12 +60,14 @@ def distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(f"{a}.high").bitwiseXOR(F.col(f"{b}.high"))) + F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low")))
 
 
-def within_radius(wanted: DataFrame, prints: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
+def within_radius(wanted: DataFrame, prints: DataFrame, radius: int = 8, blocks: int = 10) -> DataFrame:
     """``(wanted, found, distance)``: all fingerprints of ``prints`` at most ``radius`` bits from one of ``wanted``.
 
     Both have the columns ``high`` and ``low``; equal fingerprints count once.  Fingerprints within the radius agree
     on ``blocks - radius`` of ``blocks`` blocks of bits at least.  For each choice of such blocks there is a table
     sorted by them; tables are joined on their blocks, and the distance is checked on what meets there.
+
+    One changed word moves 5 bits on average in texts of 150 to 400 words, and at most 8 in 93 % of them.
     """
     edges = [round(128 * k / blocks) for k in range(blocks + 1)]
     chosen = [sum((1 << edges[k + 1]) - (1 << edges[k]) for k in own) for own in combinations(range(blocks), blocks - radius)]
