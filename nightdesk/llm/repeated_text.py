@@ -229,7 +229,8 @@ def repeated_intervals(texts: DataFrame, length: int, gram: int, crowd: int = CR
         found.append(rows.join(kinds.where("n > 1"), ["core", "content"], "left_semi").select("a", "b", "lo", "until"))
         if windows is None:  # single windows: equal digests are all there is to find
             break
-        sizes = kinds.groupBy("core").agg(F.count("*").alias("rivals")).where("rivals > 1")
+        # Stored, so that the join below can split the stretches of one very common anchor over many tasks.
+        sizes = stored(kinds.groupBy("core").agg(F.count("*").alias("rivals")).where("rivals > 1"), "stretch_rivals")
         wanted = kinds.join(sizes, "core").select("one.*", "core", "rivals")
         asked = wanted.groupBy("a", "b").agg(F.collect_list(F.struct("lo", "hi", "at", "core", "rivals")).alias("asked"))
         part = F.transform("asked", lambda s: F.struct(
