@@ -1,22 +1,22 @@
-"""Change-gated publishing of versions.
-
-A live job looks at each new version (a wire snapshot or a state-feed round)
-and publishes it only when it differs from the last published one.  Because
-a skipped version always equals the last published one, "differs from the
-last published" is the same as "differs from the previous valid version", so
-the decision for every version of a night is one distributed comparison
-instead of a sequential loop:
-
-* each version's distinct rows get a set digest (count and two hash sums);
-  a digest different from the predecessor's proves a change;
-* versions with an equal digest are checked exactly: their rows, and their
-  predecessor's, are grouped by ``(target version, row)``, and a group
-  present on one side only is a difference.
-
-Published data is written per version into a fresh batch folder before a
-manifest row naming that batch is appended.  Nothing is ever overwritten or
-deleted: a reader trusts only batches listed in the manifest, so a retried
-or abandoned write leaves at most an unlisted folder.
+"""Change-gated publishing of versions, with corrections and late arrivals.
+
+A live job takes deliveries of versions (wire snapshots or state-feed rounds)
+and publishes each version that differs from the valid one before it.  Two
+logs lie beside the data:
+
+* ``known`` has an entry for every delivered version: the batch that holds its
+  rows, a digest of them, and whether they passed the gate;
+* ``manifest`` tells which versions are in force and since which decision.
+
+A delivery is compared with the known digests, so versions that were seen
+before are neither compared row by row nor written again.  What is in force
+follows from the digests alone, one entry for each version: a corrected or
+late version is decided anew, and so is its successor.  Earlier decisions stay
+readable: every reader can ask for the state as of one of them.
+
+Data is written into a fresh batch folder before the log entries that name it.
+Nothing is ever overwritten or deleted: readers trust only batches in the
+logs, so a retried or abandoned write leaves at most an unlisted folder.
 """
 
 from __future__ import annotations
@@ -35,18 +35,18 @@ from pyspark.errors import AnalysisException
 log = logging.getLogger(__name__)
 
 
-def _row_digest(rows: DataFrame, version: str, compare: list[str]) -> DataFrame:
+def _row_digest(rows: DataFrame, version: str, compare: list[str], distinct: bool = False) -> DataFrame:
     """Per version: row count and two independent hash sums over its distinct rows.
 
-    Null flags are hashed with the values, so ``(1, null)`` and ``(null, 1)``
-    differ; sums are decimals, so they cannot overflow.  Equal sets always
-    give equal digests, so different digests prove a change.
+    Rows are reduced to two hashes before repeats are removed, so only those
+    are shuffled.  Null flags are hashed with the values, so ``(1, null)`` and
+    ``(null, 1)`` differ; sums are decimals, so they cannot overflow.  Equal
+    sets always give equal digests, so different digests prove a change.
     """
     cols = [F.col(c) for c in compare] + [F.col(c).isNull() for c in compare]
-    h1 = F.xxhash64(*cols).cast("decimal(20,0)")
-    h2 = F.hash(F.lit("second"), *cols).cast("decimal(20,0)")
-    return rows.groupBy(version).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
+    hashes = rows.select(version, F.xxhash64(*cols).alias("_a"), F.xxhash64(F.lit("second"), *cols).alias("_b"))
+    return (hashes if distinct else hashes.distinct()).groupBy(version).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(h).cast("decimal(20,0)")).alias(f"_h{h}") for h in ("_a", "_b")])
 
 
 def _exact_changes(rows: DataFrame, version: str, compare: list[str], pairs: DataFrame) -> DataFrame:
@@ -69,16 +69,15 @@ def _exact_changes(rows: DataFrame, version: str, compare: list[str], pairs: Dat
 
 
 def publish_decisions(df: DataFrame, version: str, compare: list[str],
-                      valid: DataFrame | None = None, baseline=None, distinct: bool = False) -> DataFrame:
+                      valid: DataFrame | None = None, distinct: bool = False) -> DataFrame:
     """One row per valid version: ``version, first, changed, publish``.
 
     ``compare`` are the columns whose set of distinct values is compared
     between consecutive valid versions (nulls equal to nulls).  ``valid`` is a
     small frame of the versions that passed their gate; by default every
-    version present in ``df`` is valid.  ``baseline`` names a version that is
-    already published: it is compared against but never published again.
-    ``distinct`` says the rows of ``df`` over ``compare`` are already distinct
-    per version, which saves removing repeats before digesting.
+    version present in ``df`` is valid.  ``distinct`` says the rows of ``df``
+    over ``compare`` are already distinct per version, which saves removing
+    repeats before digesting.
 
     Each version gets a set digest; a version whose digest differs from its
     predecessor's changed for certain.  Only versions whose digest is equal
@@ -96,9 +95,9 @@ def publish_decisions(df: DataFrame, version: str, compare: list[str],
         F.lag(version).over(w).alias("_prev"),
     )
     rows = df.select(version, *compare).join(F.broadcast(versions), version, "left_semi")
-    digest = _row_digest(rows if distinct else rows.distinct(), version, compare)
-    cur_d = digest.select(F.col(version), F.struct("_n", "_h1", "_h2").alias("_d"))
-    prev_d = digest.select(F.col(version).alias("_prev"), F.struct("_n", "_h1", "_h2").alias("_pd"))
+    digest = _row_digest(rows, version, compare, distinct)
+    cur_d = digest.select(F.col(version), F.struct("_n", "_h_a", "_h_b").alias("_d"))
+    prev_d = digest.select(F.col(version).alias("_prev"), F.struct("_n", "_h_a", "_h_b").alias("_pd"))
     checked = seq.join(cur_d, version, "left").join(prev_d, "_prev", "left")
     same_digest = F.col("_prev").isNotNull() & F.col("_d").eqNullSafe(F.col("_pd"))
     checked = checked.withColumn("_same_digest", same_digest)
@@ -110,16 +109,7 @@ def publish_decisions(df: DataFrame, version: str, compare: list[str],
         (F.col("_prev").isNotNull() & (~F.col("_same_digest") | F.coalesce(F.col("_changed") == 1, F.lit(False))))
         .alias("changed"),
     )
-    out = out.withColumn("publish", F.col("first") | F.col("changed"))
-    if baseline is not None:
-        out = out.withColumn("publish", F.col("publish") & (F.col(version) != F.lit(baseline)))
-    return out
-
-
-def published_rows(df: DataFrame, version: str, decisions: DataFrame) -> DataFrame:
-    """Rows of the versions chosen for publication (decisions are one row per version)."""
-    chosen = decisions.where("publish").select(version)
-    return df.join(F.broadcast(chosen), version, "left_semi")
+    return out.withColumn("publish", F.col("first") | F.col("changed"))
 
 
 def with_version_id(df: DataFrame, version: str = "version") -> DataFrame:
@@ -159,42 +149,58 @@ def write_versions(df: DataFrame, root: str, batch: str, version: str = "version
 # Manifest times keep microseconds, so versions match their data exactly.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.TimestampType()),
-        T.StructField("version_id", T.StringType()),
-        T.StructField("batch", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+_ENTRY = {"version": T.TimestampType(), "version_id": T.StringType(), "batch": T.StringType(), "rows": T.LongType()}
+
+
+def _schema(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in (_ENTRY | fields).items()])
+
+
+#: What is in force: ``decided`` is the key of the decision, ``change`` what it did to the version.
+MANIFEST_SCHEMA = _schema(decided=T.StringType(), change=T.StringType())
+#: What was delivered: ``digest`` tells the compared rows of two versions apart.
+KNOWN_SCHEMA = _schema(digest=T.StringType(), valid=T.BooleanType())
+
+
+def _append_log(entries: DataFrame, path: str) -> None:
+    entries.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+
+
+def _newest_entries(spark: SparkSession, path: str, schema: T.StructType, order: str, until: str | None = None) -> DataFrame:
+    """The newest entry of each version in a log, none before the first; ``until`` is the last key to look at."""
+    try:
+        entries = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if until is not None:
+        entries = entries.where(F.col(order) <= until)
+    newest = entries.groupBy("version_id").agg(F.max_by(F.struct(*schema.fieldNames()), order).alias("e"))
+    return newest.select("e.*")
 
 
 def append_manifest(df: DataFrame, root: str, batch: str, version: str = "version") -> DataFrame:
-    """Append one manifest row per written version, after its data."""
+    """Put each written version in force, after its data."""
     entries = with_version_id(df, version).groupBy(F.col(version).alias("version"), "version_id").agg(
         F.count(F.lit(1)).alias("rows")
-    ).select("version", "version_id", F.lit(batch).alias("batch"), "rows")
-    entries.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
-        f"{root}/manifest")
+    ).select("version", "version_id", F.lit(batch).alias("batch"), "rows", F.lit(batch).alias("decided"),
+             F.lit("published").alias("change"))
+    _append_log(entries, f"{root}/manifest")
     return read_manifest(df.sparkSession, root)
 
 
-def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Every published version with its row count (empty before the first publication).
+def read_manifest(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every version in force with its row count (none before the first publication).
 
-    A version recorded by more than one batch (published again after a
-    correction, or retried) is read from its newest batch.
+    ``as_of`` is the key of an earlier decision, whose state is read instead.
     """
-    try:
-        entries = (
-            spark.read.schema(MANIFEST_SCHEMA)
-            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(f"{root}/manifest")
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    newest = entries.groupBy("version_id").agg(F.max_by(F.struct(*MANIFEST_SCHEMA.fieldNames()), "batch").alias("e"))
-    return newest.select(*[F.col(f"e.{c}").alias(c) for c in MANIFEST_SCHEMA.fieldNames()])
+    newest = _newest_entries(spark, f"{root}/manifest", MANIFEST_SCHEMA, "decided", as_of)
+    return newest.where("change <> 'withdrawn'").select("version", "version_id", "batch", "rows")
+
+
+def read_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """What every decision did: ``decided, version, change``; keys sort by the time of the decision."""
+    log = spark.read.schema(MANIFEST_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(f"{root}/manifest")
+    return log.select("decided", "version", "change")
 
 
 def last_published(spark: SparkSession, root: str):
@@ -211,8 +217,8 @@ def latest_published(spark: SparkSession, root: str, schema: T.StructType | None
 
 
 def read_published(spark: SparkSession, root: str, schema: T.StructType | None = None,
-                   fmt: str = "parquet", **options: str) -> DataFrame:
-    """Published rows of the versions listed in the manifest (unlisted partial writes are ignored).
+                   fmt: str = "parquet", as_of: str | None = None, **options: str) -> DataFrame:
+    """Published rows of the versions in force, now or ``as_of`` a decision (unlisted writes are ignored).
 
     With a ``schema``, a root where nothing was published yet reads as an
     empty frame of that schema.
@@ -227,7 +233,7 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType | None =
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    listed = read_manifest(spark, root).select("version_id", "batch")
+    listed = read_manifest(spark, root, as_of).select("version_id", "batch")
     return data.join(F.broadcast(listed), ["version_id", "batch"], "left_semi").drop("version_id", "batch")
 
 
@@ -261,38 +267,55 @@ def publish_if_changed(current: DataFrame, root: str) -> bool:
 
 
 def publish_new(projection: DataFrame, compare: list[str], root: str, gate: Callable[[DataFrame], DataFrame] | None = None,
-                fmt: str = "parquet", distinct: bool = False, **options: str) -> None:
-    """Publish the versions of ``projection`` that are newer than the last published one and differ from it.
-
-    Older versions are filtered out before anything is read for them, so a
-    run costs as much as what arrived since the last one.  ``gate`` tells the
-    valid versions of the new rows (by default every one); the others are
-    logged.  New versions are compared, in order, with the last published one
-    and with each other; without a change nothing is written.
+                fmt: str = "parquet", distinct: bool = False, **options: str) -> str | None:
+    """Take a delivery of versions and publish what it changes; returns the decision's key, or None without a change.
+
+    ``gate`` tells the valid versions of the delivered rows (by default every
+    one); the others are logged and never in force.  A version is in force if
+    the distinct values of its ``compare`` columns differ from those of the
+    valid version before it.  A version delivered again replaces its earlier
+    self if those values or its validity changed.  So a delivery may publish
+    versions, correct them, or withdraw one that now equals its predecessor.
+
+    Only digests, one row for each version, come to the driver; rows are read
+    once, and written only for versions that are new or corrected.
     """
-    spark, last = projection.sparkSession, last_published(projection.sparkSession, root)
-    columns = projection.columns
-    if last is not None:
-        projection = projection.where(F.col("version") > F.lit(last))
+    spark, columns = projection.sparkSession, projection.columns
     projection = projection.persist(StorageLevel.MEMORY_AND_DISK)
-    decisions = None
     try:
-        versions = projection.select("version").distinct()
-        valid = versions if gate is None else gate(projection).select("version").distinct()
-        for row in versions.join(valid, "version", "left_anti").collect() if gate is not None else []:
-            log.warning("%s: version %s failed its gate and is not published", root, row["version"])
-        if valid.isEmpty():
-            return
-        rows = projection
-        if last is not None:
-            schema = T.StructType([projection.schema[c] for c in columns])
-            rows = rows.unionByName(latest_published(spark, root, schema, fmt, **options).select(*columns))
-            valid = valid.unionByName(spark.createDataFrame([(last,)], "version timestamp"))
-        # One row for each version: kept, so that writing the chosen rows doesn't decide again.
-        decisions = publish_decisions(rows, "version", compare, valid, baseline=last, distinct=distinct).persist()
-        if not decisions.where("publish").isEmpty():
-            publish(published_rows(projection, "version", decisions), root, "version", fmt, **options)
+        valid = (projection if gate is None else gate(projection)).select("version").distinct().withColumn("valid", F.lit(True))
+        digests = _row_digest(projection, "version", compare, distinct).select(
+            "version", F.concat_ws("/", "_n", "_h_a", "_h_b").alias("digest"))
+        delivered = digests.join(valid, "version", "left").withColumn("valid", F.coalesce("valid", F.lit(False)))
+        known = {e["version_id"]: e for e in _newest_entries(spark, f"{root}/known", KNOWN_SCHEMA, "batch").collect()}
+        new = [(e["version"], e["digest"], e["valid"]) for e in with_version_id(delivered).collect()
+               if e["version_id"] not in known or (e["digest"], e["valid"]) != known[e["version_id"]][4:]]
+        batch = new_batch()
+        if new:
+            entries = spark.createDataFrame(new, "version timestamp, digest string, valid boolean")
+            rows = projection.join(F.broadcast(entries.select("version")), "version", "left_semi")
+            write_versions(rows.select(*columns), root, batch, "version", fmt, **options)
+            counted = with_version_id(rows.groupBy("version").agg(F.count("*").alias("rows"))).withColumn("batch", F.lit(batch))
+            _append_log(counted.join(F.broadcast(entries), "version").select(*KNOWN_SCHEMA.fieldNames()), f"{root}/known")
+            known = {e["version_id"]: e for e in _newest_entries(spark, f"{root}/known", KNOWN_SCHEMA, "batch").collect()}
+        return _decide(spark, root, batch, known)
     finally:
-        if decisions is not None:
-            decisions.unpersist()
         projection.unpersist()
+
+
+def _decide(spark: SparkSession, root: str, decided: str, known: dict) -> str | None:
+    """Put in force what follows from the known versions, and log the differences to what was."""
+    wanted, digest = {}, None
+    for key, entry in sorted(known.items()):
+        if not entry["valid"]:
+            log.warning("%s: version %s failed its gate and is not published", root, entry["version"])
+        elif entry["digest"] != digest:
+            wanted[key], digest = entry, entry["digest"]
+    before = {e["version_id"]: e for e in read_manifest(spark, root).collect()}
+    changes = [(*e[:4], decided, "corrected" if key in before else "published") for key, e in wanted.items()
+               if key not in before or before[key]["batch"] != e["batch"]]
+    changes += [(*e[:4], decided, "withdrawn") for key, e in before.items() if key not in wanted]
+    if not changes:
+        return None
+    _append_log(spark.createDataFrame(changes, MANIFEST_SCHEMA), f"{root}/manifest")
+    return decided

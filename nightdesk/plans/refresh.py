@@ -1,10 +1,9 @@
 """Live refresh jobs: project each version, gate it, compare it and publish what changed.
 
 A version is a wire snapshot (``snapshot_at``) or a state-feed fetch round
-(``fetched_at``).  Each job takes the versions that are newer than the last
-one it published, decides with one distributed comparison which of them to
-publish (see ``operators.versions``), writes those and then their manifest
-entries, and returns all that was published, read back.
+(``fetched_at``).  Each job compares the versions it is given with those it
+knows, writes the new and corrected ones, decides which versions are in force
+(see ``operators.versions``), and returns their rows, read back.
 """
 
 from __future__ import annotations

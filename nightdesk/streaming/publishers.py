@@ -4,12 +4,11 @@ The landing jobs (``sources.landing``) write each complete version's rows
 and then a marker row.  These streams watch the markers, so a micro-batch
 only ever names versions whose rows have all landed.  For each micro-batch:
 
-1. versions not newer than the last published one are skipped (late or
-   replayed input);
-2. the new versions are projected and gated like the batch refresh job;
-3. the last published version is read back as the baseline, and the new
-   versions are compared in order against it and each other;
-4. changed versions are written, then recorded in the manifest.
+1. the landed versions are projected and gated like in the batch refresh job;
+2. those that are new or corrected are written; replayed ones are known by
+   their digests;
+3. all known versions are compared in order, late ones in their place, and what
+   that changes is recorded in the manifest.
 
 Progress lives in the stream checkpoint and in the manifest.  A batch that
 fails after writing data but before its manifest entry is run again on
@@ -25,25 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightdesk.operators.versions import last_published, publish_new
+from nightdesk.operators.versions import publish_new
 from nightdesk.plans import refresh
 from nightdesk.sources import landing
 
 
-def _new_versions(markers: DataFrame, time_col: str, id_col: str, last) -> DataFrame:
-    """The marked versions newer than ``last``, each with one landed batch."""
-    new = landing.newest_batches(markers, time_col, id_col)
-    if last is not None:
-        new = new.where(F.col(time_col) > F.lit(last))
-    return new
-
-
 def wire_batch_handler(spark: SparkSession, landing_root: str, publish_root: str) -> Callable:
     """``foreachBatch`` handler publishing the national wire feed for newly landed snapshots."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        last = last_published(spark, publish_root)
-        new = _new_versions(batch, "snapshot_at", "snapshot_id", last)
+        new = landing.newest_batches(batch, "snapshot_at", "snapshot_id")
         if new.isEmpty():
             return
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")
@@ -59,8 +49,7 @@ def state_feed_batch_handler(spark: SparkSession, landing_root: str, publish_roo
     """``foreachBatch`` handler publishing the combined local summary for newly landed rounds."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        last = last_published(spark, publish_root)
-        new = _new_versions(batch, "fetched_at", "round_id", last)
+        new = landing.newest_batches(batch, "fetched_at", "round_id")
         if new.isEmpty():
             return
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")

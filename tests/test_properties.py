@@ -40,7 +40,7 @@ def test_county_table_total_equals_the_sum_of_its_rows(spark, sf):
 
 def test_enrichment_keeps_every_vote(spark, sf):
     lines = sos_lines(spark, sf)
-    summary, _ = refresh.local_summary_rows(lines, read_table(spark, sf, "cities"), read_table(spark, sf, "schools"))
+    summary = refresh.local_summary_rows(lines, read_table(spark, sf, "cities"), read_table(spark, sf, "schools"))
     rows = feed_src.decode_state_feed(lines).rows
     complete = feed_src.feed_completeness(lines).where("complete").select("fetched_at")
     direct = refresh.local_rows(rows.join(complete, "fetched_at", "left_semi")).where(

@@ -8,7 +8,14 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from nightdesk.operators.versions import latest_published, publish, read_manifest, read_published
+from nightdesk.operators.versions import (
+    latest_published,
+    publish,
+    publish_new,
+    read_decisions,
+    read_manifest,
+    read_published,
+)
 from nightdesk.plans import exports, listings, local_races, refresh, state_feed, timeline
 from nightdesk.sources import landing
 from nightdesk.sources.sinks import PLAIN_CSV
@@ -138,3 +145,29 @@ def test_listings_come_from_each_feeds_own_newest_round(spark, small, tmp_path):
     rows = local_races.newest_rows_of_each_feed(spark, str(tmp_path))
     assert {r.feed for r in rows.select("feed").distinct().collect()} == {r.feed for r in lines.select("feed").distinct().collect()}
     assert rows.groupBy("feed").agg(F.count_distinct("fetched_at").alias("n")).where("n > 1").count() == 0
+
+
+def test_corrected_late_and_retracted_versions(spark, tmp_path):
+    root = str(tmp_path / "feed")
+
+    def deliver(*versions):
+        rows = [(T + timedelta(hours=h), "a", votes) for h, votes in versions]
+        key = publish_new(spark.createDataFrame(rows, ROWS), ["name", "votes"], root)
+        return key, {(r.version - T.replace(tzinfo=None)).seconds // 3600: r.votes for r in read_published(spark, root).collect()}
+
+    first, state = deliver((0, 1), (1, 2), (3, 2), (4, 5))
+    assert state == {0: 1, 1: 2, 4: 5}
+    assert deliver((0, 1), (4, 5)) == (None, state) and entries(root) == 3
+    second, later = deliver((2, 7))  # late: version 3 differs from it and comes into force
+    assert later == {0: 1, 1: 2, 2: 7, 3: 2, 4: 5}
+    third, corrected = deliver((1, 1), (4, 6))  # version 1 now equals the one before
+    assert corrected == {0: 1, 2: 7, 3: 2, 4: 6}
+    changes = {(r.decided, r.version.hour, r.change) for r in read_decisions(spark, root).collect()}
+    assert changes == {(first, 1, "published"), (first, 2, "published"), (first, 5, "published"), (second, 3, "published"),
+                       (second, 4, "published"), (third, 2, "withdrawn"), (third, 5, "corrected")}
+    for key, votes in ((first, [1, 2, 5]), (second, [1, 2, 2, 5, 7]), (third, [1, 2, 6, 7])):
+        assert sorted(r.votes for r in read_published(spark, root, as_of=key).collect()) == votes
+
+
+def test_merging_no_results(spark, small, tmp_path):
+    assert timeline.merge_into_table(wire_results(spark, small).limit(0), str(tmp_path / "current")).count() == 0
