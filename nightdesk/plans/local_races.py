@@ -242,11 +242,7 @@ def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     school_keys = keyed_schools(schools).select("_school_key").distinct()
     no_school = school_rows.join(school_keys, "_school_key", "left_anti")
 
-    # City questions are keyed by the county the city lookup gives, so rows are
-    # checked once per county their place lies in.
-    cq = rows.where(F.col("feed") == "municipal_question").drop("county_id_sos")
-    cq = cq.join(keyed_cities(cities).select("_city_key", "county_id_sos").distinct(),
-                 cq["district"] == F.col("_city_key"), "left")
+    cq = rows.where(F.col("feed") == "municipal_question")
     qkeys = questions.select("county_id_sos", "mcd_fips", "office_id").distinct()
     no_cq = cq.join(
         qkeys,

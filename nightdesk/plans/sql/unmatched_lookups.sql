@@ -44,13 +44,10 @@ misses AS (
                       WHERE CASE WHEN s.location_name = 'NORTHBANK' THEN 'special' ELSE 'num:' || s.school_dist_num END
                           = CASE WHEN contains(r.seatname, '(SSD #1)') THEN 'special' ELSE 'num:' || r.district END)
     UNION ALL
-    SELECT q.feed, 'questions', coalesce(q.c_county, '') || '|' || coalesce(q.office_id, '') || '|'
-                                || coalesce(q.district, '')
-    FROM (SELECT r.*, c.county_id_sos AS c_county
-          FROM r LEFT JOIN (SELECT DISTINCT fips_code, county_id_sos FROM cities) c ON c.fips_code = r.district
-          WHERE r.feed = 'municipal_question') q
-    WHERE NOT EXISTS (SELECT 1 FROM questions x WHERE x.county_id_sos = q.c_county AND x.mcd_fips = q.district
-                                                  AND x.office_id = q.office_id)
+    SELECT feed, 'questions', coalesce(county_id_sos, '') || '|' || coalesce(office_id, '') || '|' || coalesce(district, '') FROM r
+    WHERE feed = 'municipal_question'
+      AND NOT EXISTS (SELECT 1 FROM questions x WHERE x.county_id_sos = r.county_id_sos AND x.mcd_fips = r.district
+                                                  AND x.office_id = r.office_id)
     UNION ALL
     SELECT feed, 'questions', coalesce(office_id, '') || '|' || coalesce(district, '') FROM r
     WHERE feed = 'school_question'

@@ -18,7 +18,8 @@ def test_every_kind_of_miss_is_reported(spark, tmp_path):
     # Made-up feed files and lookups for the test.
     lines = [
         ("municipal", line("", "", "2001", "Mayor (Nowhere)", "00099", "Ann")),
-        ("municipal_question", line("", "", "3001", "CITY QUESTION 1 (Lakeview)", "00001", "YES")),
+        ("municipal_question", line("02", "", "3001", "CITY QUESTION 1 (Lakeview)", "00001", "YES")),
+        ("municipal_question", line("02", "", "9999", "CITY QUESTION 2 (Lakeview)", "00001", "YES")),
         ("school", line("", "", "5001", "School Board Member (SSD #1)", "0001", "Bo")),
         ("school_question", line("", "", "4001", "SCHOOL DISTRICT QUESTION 1 (ISD #7)", "0007", "NO")),
         ("precinct_president", line("02", "000123", "0101", "President", "", "Cy")),
@@ -26,10 +27,11 @@ def test_every_kind_of_miss_is_reported(spark, tmp_path):
         ("judicial_district", line("", "", "211", "Judge - District Court 2", "", "Ed")),
         ("county", line("02", "", "216", "County Sheriff", "", "Flo")),
     ]
-    spark.createDataFrame([(T, feed, 1, text) for feed, text in lines],
+    spark.createDataFrame([(T, feed, n, text) for n, (feed, text) in enumerate(lines)],
                           "fetched_at timestamp, feed string, line_no long, line binary") \
         .write.parquet(str(tmp_path / "sos_lines.parquet"))
-    spark.createDataFrame([("02", "Alder", "00001", "City of Lakeview")],
+    # The city lies in two counties; the question is listed under the one that the row names.
+    spark.createDataFrame([("02", "Alder", "00001", "City of Lakeview"), ("03", "Birch", "00001", "City of Lakeview")],
                           "county_id_sos string, county_name string, fips_code string, location_name string") \
         .write.parquet(str(tmp_path / "cities.parquet"))
     spark.createDataFrame([("0007", "LAKEVIEW ISD", "02", "Alder")],

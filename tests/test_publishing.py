@@ -125,7 +125,7 @@ def test_primary_listing_matches_hand_written_lines(spark, small):
     base = {"snapshot_at": T, "level": "state", "officename": "State House", "incumbent": False, "uncontested": False,
             "precinctsreporting": 3, "precinctstotal": 4, "precinctsreportingpct": 0.75, "electwon": 0, "lastupdated": T}
     people = [("MN", "District 12A", "DFL", "Ann", "Ek", 60, 0.6, True), ("MN", "District 12A", "DFL", "Bo", "Ek", 40, None, False),
-              ("WI", "District 2", "GOP", "Cy", "Ek", 5, 0.5, False), ("WI", "District 2", "GOP", "Di", "Ek", 5, 0.5, False)]
+              ("WI", "District 2 - Unexpired Term", "GOP", "Cy", "Ek", 5, 0.5, False), ("WI", "District 2 - Unexpired Term", "GOP", "Di", "Ek", 5, 0.5, False)]
     schema = read_table(spark, small, "primary_results").schema
     rows = [base | dict(zip(("statepostal", "seatname", "party", "first", "last", "votecount", "votepct", "winner"), p), polid=str(k))
             for k, p in enumerate(people)]
@@ -134,7 +134,7 @@ def test_primary_listing_matches_hand_written_lines(spark, small):
     assert lines == [
         "[heading]MN District 12A: D", "[detail]3 of 4 precincts (75%)",
         "[candidate]*\tAnn Ek\t60\t60%", "[candidate]\tBo Ek\t40\t-",
-        "[heading]WI District 2: R", "[detail]3 of 4 precincts (75%)",
+        "[heading]WI District 2 - Unexpired Term: R", "[detail]3 of 4 precincts (75%)",
         "[candidate]\tCy Ek\t5\t50%", "[candidate]\tDi Ek\t5\t50%"]
 
 
