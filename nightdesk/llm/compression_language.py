@@ -7,6 +7,7 @@ punctuation are ignored.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from nightdesk.llm.tables import read_table, row_key
 
+log = logging.getLogger(__name__)
+
 #: Bytes of sample text in each language's dictionary.
 DICTIONARY_BYTES = 1 << 17
 #: Bytes that one text adds to a dictionary at most, so that a mislabelled one does little harm.
@@ -123,8 +126,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose language the compressors reject; learnt from the column ``lang``."""
-    keyed = docs.withColumn("_key", row_key())
-    rejected = identify(keyed, language_samples(docs), "_key").where("rejected").select("_key").distinct()
-    return keyed.join(rejected, "_key", "left_anti").select(docs.columns)
+def with_known_language(docs: DataFrame, samples: dict[str, bytes] | None = None) -> DataFrame:
+    """``docs`` without those whose language the compressors reject.
+
+    ``samples`` (see ``language_samples``) are drawn from the column ``lang`` unless given.  If no document has a
+    language, nothing can be told about any: all stay, and a warning is logged.
+    """
+    samples = language_samples(docs) if samples is None else samples
+    if not samples:
+        log.warning("no document has a language to learn from; none is rejected")
+        return docs
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    rejected = identify(keyed.select("key", "row.text"), samples, "key").where("rejected").select("key").distinct()
+    return keyed.join(rejected, "key", "left_anti").select("row.*")

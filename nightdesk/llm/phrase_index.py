@@ -168,14 +168,15 @@ def search(index: DataFrame, items: DataFrame, width: int = 10, near: int | None
     """
     spark, found = index.sparkSession, None
     texts = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("string")).toLocalIterator()
-    while True:
+    while some := list(islice(texts, ITEMS_PER_PASS)):
         phrases = Phrases(width)
-        for item, text in islice(texts, ITEMS_PER_PASS):
+        for item, text in some:
             phrases.add(item, words_of(text))
-        if not phrases.rows and found is not None:
-            return found
+        if not phrases.rows:
+            continue
         one = index.mapInArrow(_finder(spark.sparkContext.broadcast(phrases), near), MATCHES)
         found = one if found is None else found.union(one)
+    return found if found is not None else spark.createDataFrame([], MATCHES)
 
 
 def _finder(sent, near: int | None):
@@ -242,6 +243,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_passages_of(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of ``items``."""
-    keyed = docs.withColumn("_key", row_key())
-    hit = contamination(keyed, items, id_col="_key").where("n_hit > 0").select("_key").distinct()
-    return keyed.join(hit, "_key", "left_anti").select(docs.columns)
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    hit = contamination(keyed.select("key", "row.text"), items, id_col="key").where("n_hit > 0").select("key").distinct()
+    return keyed.join(hit, "key", "left_anti").select("row.*")

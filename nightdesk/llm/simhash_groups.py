@@ -218,6 +218,6 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows equal in id and text are one document, of which one row stays; null ids come last.
     """
     in_order = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("~")), 20, "0")
-    keyed = docs.withColumn("_key", F.concat(in_order, row_key()))
-    kept = simhash_components(keyed, "_key").where("_key = component_id").select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    keyed = docs.select(F.concat(in_order, row_key()).alias("key"), F.struct("*").alias("row"))
+    kept = simhash_components(keyed.select("key", "row.text"), "key").where("key = component_id").select("key").distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
