@@ -39,9 +39,20 @@ def ngram_hashes(text: str) -> Iterator[np.ndarray]:
                 yield ((h[:STRETCH] ^ np.uint64(n)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, float]:
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-gram hashes of a text and how often each occurs: 2^BITS at most, however long the text is."""
+    counts = np.zeros(1 << BITS, np.int64)
+    for grams in ngram_hashes(text):
+        counts += np.bincount(grams, minlength=len(counts))
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, float]:
     """Weight of each hashed n-gram's share and the intercept, fitted with both labels counting the same.
 
+    ``texts`` are given as their ``gram_counts``.
+
     Without texts of both labels all weights are 0 and the score is the only label, or one half.
     """
     size, positive = 1 << BITS, int(toxic.sum())
@@ -50,8 +61,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarr
     # Texts are held as groups of arrays, which keeps what a round makes besides them small.
     groups = []
     for k in range(0, len(texts), 256):
-        counted = [np.unique(np.concatenate(list(ngram_hashes(t)) or [np.zeros(0, np.int64)]), return_counts=True)
-                   for t in texts[k:k + 256]]
+        counted = texts[k:k + 256]
         row = np.repeat(np.arange(len(counted), dtype=np.int32), [len(own) for own, _ in counted])
         gram = np.concatenate([own for own, _ in counted]).astype(np.int32)
         share = np.concatenate([n / max(1, n.sum()) for _, n in counted]).astype(np.float32)
@@ -79,7 +89,8 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarr
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> tuple[np.ndarray, float]:
     """Fit on about ``most`` of the rows of ``docs`` whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    Labels are drawn by a hash of the id, so the same rows come at every run; null texts are left out.
+    Labels are drawn by a hash of the id, so the same rows come at every run; null texts are left out.  N-grams are
+    counted in the tasks: only counts of a bounded size reach the driver, not texts.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -88,8 +99,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> tup
     # A sample of bounded size.
     drawn = F.broadcast(known.where(draw < chance))
     rows = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "toxic")
-    rows = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["text"]))
-    return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = [[x.astype("<i4").tobytes() for x in gram_counts(text.as_py())] for text in batch.column(1)]
+            both = [pa.array([c[k] for c in counted], pa.binary()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *both], ["doc_id", "toxic", "grams", "counts"])
+
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    counted = rows.mapInArrow(count, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, grams binary, counts binary")
+    sample = sorted(map(tuple, counted.collect()))
+    texts = [(np.frombuffer(grams, "<i4"), np.frombuffer(counts, "<i4")) for _, _, grams, counts in sample]
+    return fit(texts, np.array([r[1] for r in sample], np.int64))
 
 
 def score(docs: DataFrame, weights: np.ndarray, bias: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
