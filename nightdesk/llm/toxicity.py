@@ -6,6 +6,7 @@ toxic than in other training texts, then logistic regression weighs the products
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,21 +40,25 @@ def ngram_hashes(text: str) -> Iterator[np.ndarray]:
                 yield ((h[:STRETCH] ^ np.uint64(n)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-gram hashes of a text and how often each occurs: 2^BITS at most, however long the text is."""
+def gram_counts(text: str) -> bytes:
+    """The different n-gram hashes of a text and how often each occurs, packed: 2^BITS at most, however long it is."""
     counts = np.zeros(1 << BITS, np.int64)
     for grams in ngram_hashes(text):
         counts += np.bincount(grams, minlength=len(counts))
     found = np.flatnonzero(counts)
-    return found, counts[found]
+    return zlib.compress(np.array([np.diff(found, prepend=0), counts[found]], "<i4").tobytes(), 1)
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, float]:
-    """Weight of each hashed n-gram's share and the intercept, fitted with both labels counting the same.
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(zlib.decompress(packed), "<i4").reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int32), counts
+
 
-    ``texts`` are given as their ``gram_counts``.
+def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, float]:
+    """Weight of each hashed n-gram's share and the intercept, fitted with both labels counting the same.
 
-    Without texts of both labels all weights are 0 and the score is the only label, or one half.
+    ``texts`` are given as their ``gram_counts``.  Without texts of both labels all weights are 0 and the score is the only
+    label, or one half.
     """
     size, positive = 1 << BITS, int(toxic.sum())
     if not 0 < positive < len(texts):
@@ -61,7 +66,7 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, rounds: i
     # Texts are held as groups of arrays, which keeps what a round makes besides them small.
     groups = []
     for k in range(0, len(texts), 256):
-        counted = texts[k:k + 256]
+        counted = [_unpacked(t) for t in texts[k:k + 256]]
         row = np.repeat(np.arange(len(counted), dtype=np.int32), [len(own) for own, _ in counted])
         gram = np.concatenate([own for own, _ in counted]).astype(np.int32)
         share = np.concatenate([n / max(1, n.sum()) for _, n in counted]).astype(np.float32)
@@ -102,15 +107,13 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> tup
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = [[x.astype("<i4").tobytes() for x in gram_counts(text.as_py())] for text in batch.column(1)]
-            both = [pa.array([c[k] for c in counted], pa.binary()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *both], ["doc_id", "toxic", "grams", "counts"])
+            packed = pa.array([gram_counts(text.as_py()) for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), packed], ["doc_id", "toxic", "counts"])
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    counted = rows.mapInArrow(count, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, grams binary, counts binary")
-    sample = sorted(map(tuple, counted.collect()))
-    texts = [(np.frombuffer(grams, "<i4"), np.frombuffer(counts, "<i4")) for _, _, grams, counts in sample]
-    return fit(texts, np.array([r[1] for r in sample], np.int64))
+    counted = rows.mapInArrow(count, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, counts binary")
+    sample = sorted((r["doc_id"], bytes(r["counts"]), r["toxic"]) for r in counted.collect())
+    return fit([r[1] for r in sample], np.array([r[2] for r in sample], np.int64))
 
 
 def score(docs: DataFrame, weights: np.ndarray, bias: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
