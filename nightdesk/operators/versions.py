@@ -249,18 +249,27 @@ def publish(df: DataFrame, root: str, version: str = "version", fmt: str = "parq
         df.unpersist()
 
 
-def publish_if_changed(current: DataFrame, root: str) -> bool:
-    """Publish a table when it is not empty and differs from the last published one, as a set of rows."""
+def publish_if_changed(current: DataFrame, root: str, distinct: bool = False) -> bool:
+    """Publish a table when it is not empty and differs from the last published one, as a set of rows.
+
+    Only its digest is compared, so the last table is not read again.
+    ``distinct`` says that no row repeats.
+    """
     spark = current.sparkSession
-    current = current.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    current = (current if distinct else current.distinct()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if current.isEmpty():
+        version = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+        found = _row_digest(current.withColumn("version", version), "version", current.columns, distinct=True).first()
+        if found is None:
+            return False
+        digest = "/".join(map(str, found[1:]))
+        known = _newest_entries(spark, f"{root}/known", KNOWN_SCHEMA, "batch")
+        last = known.agg(F.max_by("digest", "version")).first()[0]
+        if digest == last:
             return False
-        if last_published(spark, root) is not None:
-            last = latest_published(spark, root).select(*current.columns)
-            if last.exceptAll(current).isEmpty() and current.exceptAll(last).isEmpty():
-                return False
-        publish(current.withColumn("version", F.current_timestamp()), root)
+        publish(current.withColumn("version", version), root)
+        entry = [(found[0], None, new_batch(), found[1], digest, True)]
+        _append_log(with_version_id(spark.createDataFrame(entry, KNOWN_SCHEMA)), f"{root}/known")
         return True
     finally:
         current.unpersist()

@@ -14,7 +14,7 @@ from nightdesk.plans import maps, print_tables, refresh, wire
 from nightdesk.plans.common import in_state
 from nightdesk.session import shared_dir
 from nightdesk.sources import landing
-from nightdesk.sources.sinks import write_csv, write_print_table, write_text_report
+from nightdesk.sources.sinks import materialize, write_csv, write_print_table, write_text_report
 from nightdesk.sources.tables import WIRE_COLUMNS, read_table, wire_results
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def latest_wire_snapshot(spark: SparkSession, data_dir: str, path: str | None =
 def incumbents_export(spark: SparkSession, data_dir: str, statename: str | None = None,
                       root: str | None = None) -> DataFrame:
     """One state's incumbents; the list is published when it is non-empty and changed."""
-    current = wire.incumbents_list(spark, data_dir, statename)
+    current = materialize(wire.incumbents_list(spark, data_dir, statename), shared_dir(spark, "lists", "incumbents"))
     publish_if_changed(current, root or shared_dir(spark, "published", "incumbents"))
     return current
 
@@ -49,7 +49,7 @@ def incumbents_export(spark: SparkSession, data_dir: str, statename: str | None
 def uncontested_export(spark: SparkSession, data_dir: str, statename: str | None = None,
                        root: str | None = None) -> DataFrame:
     """One state's uncontested candidates; the list is published when it is non-empty and changed."""
-    current = wire.uncontested_list(spark, data_dir, statename)
+    current = materialize(wire.uncontested_list(spark, data_dir, statename), shared_dir(spark, "lists", "uncontested"))
     publish_if_changed(current, root or shared_dir(spark, "published", "uncontested"))
     return current
 

@@ -70,7 +70,7 @@ def county_table(spark: SparkSession, data_dir: str, office: str = "President",
     """One state's county results for one office, with a total row; written as a ``;`` table."""
     latest = in_state(latest_rows(wire_results(spark, data_dir), PRINT_COLUMNS), read_table(spark, data_dir, "counties"),
                       statename)
-    table = format_county_table(county_table_rows(latest, office))
+    table = materialize(format_county_table(county_table_rows(latest, office)), shared_dir(spark, "print", "county_rows"))
     write_print_table(table, out or shared_dir(spark, "print", "county_table"))
     return table
 
@@ -136,7 +136,8 @@ def format_electoral_table(table: DataFrame) -> DataFrame:
 def electoral_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Presidential results by state with electoral votes and a total row; written as a ``;`` table."""
     latest = latest_rows(wire_results(spark, data_dir), PRINT_COLUMNS)
-    table = format_electoral_table(electoral_table_rows(latest, read_table(spark, data_dir, "states")))
+    rows = electoral_table_rows(latest, read_table(spark, data_dir, "states"))
+    table = materialize(format_electoral_table(rows), shared_dir(spark, "print", "electoral_rows"))
     write_print_table(table, out or shared_dir(spark, "print", "electoral_table"))
     return table
 

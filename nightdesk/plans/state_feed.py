@@ -10,6 +10,7 @@ from nightdesk.operators.enrich import keyed_schools, school_row_key
 from nightdesk.operators.snapshots import keyed_changes
 from nightdesk.session import shared_dir
 from nightdesk.sources import state_feed as sf
+from nightdesk.sources.sinks import materialize
 from nightdesk.sources.tables import read_table, sos_lines
 
 PARSED_COLUMNS = [f.name for f in sf.PARSED_SCHEMA.fields]
@@ -198,6 +199,6 @@ def write_supporting_tables(records: DataFrame, path: str) -> None:
 
 def supporting_tables_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the lookups for the live jobs and return the exported records."""
-    records = supporting_tables(spark, data_dir)
+    records = materialize(supporting_tables(spark, data_dir), shared_dir(spark, "lookup_records"))
     write_supporting_tables(records, out or shared_dir(spark, "supporting_tables"))
     return records

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightdesk.operators.versions import (
     latest_published,
     publish,
+    publish_if_changed,
     publish_new,
     read_decisions,
     read_manifest,
@@ -171,3 +172,15 @@ def test_corrected_late_and_retracted_versions(spark, tmp_path):
 
 def test_merging_no_results(spark, small, tmp_path):
     assert timeline.merge_into_table(wire_results(spark, small).limit(0), str(tmp_path / "current")).count() == 0
+
+
+def test_an_unchanged_table_is_not_published_again(spark, tmp_path):
+    root = str(tmp_path / "table")
+
+    def run(*rows):
+        return publish_if_changed(spark.createDataFrame(rows, "name string, votes int"), root)
+
+    assert not run()
+    assert run(("a", 1), ("b", None)) and not run(("b", None), ("a", 1), ("a", 1))
+    assert run(("a", None), ("b", 1)) and run(("a", 1), ("b", None)) and entries(root) == 3
+    assert sorted((r.name, r.votes) for r in latest_published(spark, root).collect()) == [("a", 1), ("b", None)]
