@@ -41,7 +41,8 @@ def _row_digest(rows: DataFrame, version: str, compare: list[str], distinct: boo
     Rows are reduced to two hashes before repeats are removed, so only those
     are shuffled.  Null flags are hashed with the values, so ``(1, null)`` and
     ``(null, 1)`` differ; sums are decimals, so they cannot overflow.  Equal
-    sets always give equal digests, so different digests prove a change.
+    sets always give equal digests; different ones share 128 bits by accident
+    only.
     """
     cols = [F.col(c) for c in compare] + [F.col(c).isNull() for c in compare]
     hashes = rows.select(version, F.xxhash64(*cols).alias("_a"), F.xxhash64(F.lit("second"), *cols).alias("_b"))
@@ -49,25 +50,6 @@ def _row_digest(rows: DataFrame, version: str, compare: list[str], distinct: boo
         F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(h).cast("decimal(20,0)")).alias(f"_h{h}") for h in ("_a", "_b")])
 
 
-def _exact_changes(rows: DataFrame, version: str, compare: list[str], pairs: DataFrame) -> DataFrame:
-    """Exact set comparison for the given ``(version, _prev)`` pairs: ``_target, _changed``.
-
-    Rows of each pair's two versions are grouped by ``(target, row)``; a
-    group present on one side only is a difference.
-    """
-    cur = rows.join(F.broadcast(pairs.select(version)), version, "left_semi").select(
-        F.col(version).alias("_target"), *compare, F.lit(1).alias("_cur"), F.lit(0).alias("_prev"))
-    prev = rows.join(F.broadcast(pairs.select(F.col("_prev").alias(version), F.col(version).alias("_target"))),
-                     version).select("_target", *compare, F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
-    return (
-        cur.unionByName(prev)
-        .groupBy("_target", *compare)
-        .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev"))
-        .groupBy("_target")
-        .agg(F.max((F.col("_cur") != F.col("_prev")).cast("int")).alias("_changed"))
-    )
-
-
 def publish_decisions(df: DataFrame, version: str, compare: list[str],
                       valid: DataFrame | None = None, distinct: bool = False) -> DataFrame:
     """One row per valid version: ``version, first, changed, publish``.
@@ -79,37 +61,16 @@ def publish_decisions(df: DataFrame, version: str, compare: list[str],
     over ``compare`` are already distinct per version, which saves removing
     repeats before digesting.
 
-    Each version gets a set digest; a version whose digest differs from its
-    predecessor's changed for certain.  Only versions whose digest is equal
-    (normally the unchanged repeats) are compared row by row, so the exact
-    comparison shuffles only those versions' rows.
+    Versions are compared by their digests of 128 bits and a count, so rows
+    are read once and only one row for each version is put in order.
     """
-    versions = (valid.select(version) if valid is not None else df.select(version)).distinct()
-    # The version list is control data (one row per snapshot or round), referenced several times below:
-    # read it once so the plans that use it do not repeat whatever produced it.
-    versions = df.sparkSession.createDataFrame(versions.collect(), versions.schema)
+    digests = _row_digest(df, version, compare, distinct).select(version, F.struct("_n", "_h_a", "_h_b").alias("_digest"))
+    if valid is not None:
+        digests = valid.select(version).distinct().join(digests, version, "left")
     w = Window.orderBy(version)
-    seq = versions.select(
-        version,
-        (F.row_number().over(w) == 1).alias("first"),
-        F.lag(version).over(w).alias("_prev"),
-    )
-    rows = df.select(version, *compare).join(F.broadcast(versions), version, "left_semi")
-    digest = _row_digest(rows, version, compare, distinct)
-    cur_d = digest.select(F.col(version), F.struct("_n", "_h_a", "_h_b").alias("_d"))
-    prev_d = digest.select(F.col(version).alias("_prev"), F.struct("_n", "_h_a", "_h_b").alias("_pd"))
-    checked = seq.join(cur_d, version, "left").join(prev_d, "_prev", "left")
-    same_digest = F.col("_prev").isNotNull() & F.col("_d").eqNullSafe(F.col("_pd"))
-    checked = checked.withColumn("_same_digest", same_digest)
-    suspects = checked.where("_same_digest").select(version, "_prev")
-    exact = _exact_changes(rows, version, compare, suspects)
-    out = checked.join(F.broadcast(exact), checked[version] == exact["_target"], "left").select(
-        checked[version].alias(version),
-        "first",
-        (F.col("_prev").isNotNull() & (~F.col("_same_digest") | F.coalesce(F.col("_changed") == 1, F.lit(False))))
-        .alias("changed"),
-    )
-    return out.withColumn("publish", F.col("first") | F.col("changed"))
+    first = F.row_number().over(w) == 1
+    changed = ~first & ~F.col("_digest").eqNullSafe(F.lag("_digest").over(w))
+    return digests.select(version, first.alias("first"), changed.alias("changed"), (first | changed).alias("publish"))
 
 
 def with_version_id(df: DataFrame, version: str = "version") -> DataFrame:
