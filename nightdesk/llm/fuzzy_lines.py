@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightdesk.llm.components import connected_components, meeting_places
+from nightdesk.llm.components import components_within_groups
 from nightdesk.llm.tables import read_table, stored
 
 #: Characters in a shingle; a shorter line is one shingle.
@@ -24,8 +24,9 @@ BANDS, ROWS = 9, 3
 SIMILARITY = 0.8
 #: Different lines that a task remembers, to pass each on once.
 REMEMBERED = 1 << 20
-#: Lines compared in one place; larger groups are split, and their parts compared two by two.
+#: Lines, and characters, compared in one place; larger groups are split into parts that meet in several places.
 TOGETHER = 1 << 11
+CHARACTERS = 1 << 21
 _FACTORS = np.random.default_rng(7).integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(1 << 32, size=BANDS * ROWS, dtype=np.uint32)
 
@@ -85,7 +86,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, lines in _new_lines(batches):
         keys = band_keys(lines)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel()), pa.array(np.repeat(np.array(ids, np.int64), BANDS))], ["band", "line"])
+            [pa.array(keys.ravel()), pa.array(np.repeat(np.array(ids, np.int64), BANDS)),
+             pa.array(np.repeat(np.array([len(line) for line in lines], np.int32), BANDS))], ["band", "line", "size"])
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,20 +123,29 @@ def alike(lines: list[str], similarity: float = SIMILARITY) -> Iterator[tuple[in
 def line_components(docs: DataFrame, text_col: str = "text", together: int = TOGETHER) -> DataFrame:
     """``(node, root)`` for lines that are like others: digests of a line and of one line for its component."""
     texts = docs.select(F.col(text_col).cast("string"))
-    signed = texts.mapInArrow(_sign, "band bigint, line bigint")
+    signed = texts.mapInArrow(_sign, "band bigint, line bigint, size int")
     group = Window.partitionBy("band")
     shared = stored(
-        signed.select("band", "line", F.min("line").over(group).alias("a"), F.max("line").over(group).alias("b"))
-        .where("a < b").select("band", "line").distinct(), "line-bands")
+        signed.select("*", F.min("line").over(group).alias("a"), F.max("line").over(group).alias("b"))
+        .where("a < b").select("band", "line", "size").distinct(), "line-bands")
     # Similar lines meet in several bands; groups of the same lines are compared once.
     group = shared.groupBy("band").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("line")).alias("x"), F.bit_xor(F.xxhash64("line", F.lit(1))).alias("y"))
-    shared = shared.join(group.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band", "n"), "band").select(
-        "line", F.explode(meeting_places("band", "line", "n", together)).alias("band"))
-    wanted = shared.select("line").distinct()
-    spelt = texts.mapInArrow(_spell, "line bigint, text string").join(wanted, "line", "left_semi").dropDuplicates(["line"])
-    grouped = spelt.join(shared, "line").select("band", "line", "text").repartition("band").sortWithinPartitions("band")
-    return connected_components(grouped.mapInArrow(_compare, "a bigint, b bigint"))
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("line")).alias("x"),
+        F.bit_xor(F.xxhash64("line", F.lit(1))).alias("y"))
+    places = F.greatest(F.col("n") / together, F.col("size") / CHARACTERS)
+    parts = F.when(places > 1, F.least("n", F.ceil(2 * places))).otherwise(1).cast("int").alias("parts")
+    once = group.groupBy("n", "size", "x", "y").agg(F.min("band").alias("band")).select("band", parts)
+    members = stored(shared.join(once, "band").select(F.col("band").alias("group"), F.col("line").alias("member"), "parts"),
+                     "line-groups")
+
+    def links(places: DataFrame) -> DataFrame:
+        met = places.withColumnRenamed("member", "line")
+        wanted = met.select("line").distinct()
+        spelt = texts.mapInArrow(_spell, "line bigint, text string").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+        grouped = spelt.join(met, "line").select("place", "line", "text").repartition("place").sortWithinPartitions("place")
+        return grouped.mapInArrow(_compare, "a bigint, b bigint")
+
+    return components_within_groups(members, links)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

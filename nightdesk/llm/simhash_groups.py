@@ -18,14 +18,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightdesk.llm.components import connected_components, local_roots, meeting_places
+from nightdesk.llm.components import components_within_groups, local_roots
 from nightdesk.llm.tables import read_table, row_key, stored
 
 #: Buckets of up to this many fingerprints are compared side by side, larger ones member by member.
 SMALL = 48
 #: Fingerprints held at once by a task.
 HELD = 1 << 20
-#: Fingerprints compared in one place; larger buckets are split, and their parts compared two by two.
+#: Fingerprints compared in one place; larger buckets are split into parts that meet in several places.
 TOGETHER = 1 << 16
 
 
@@ -149,8 +149,8 @@ def bucket_links(keys: np.ndarray, values: np.ndarray, radius: int) -> tuple[np.
     return values[used[moved]], values[used[root[moved]]]
 
 
-def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6, together: int = TOGETHER) -> DataFrame:
-    """Links ``(a, b)`` whose chains connect exactly the fingerprints that chains of near pairs connect.
+def near_components(prints: DataFrame, radius: int = 4, blocks: int = 6, together: int = TOGETHER) -> DataFrame:
+    """``(node, root)`` for fingerprints that chains of near pairs connect; the roots themselves are not listed.
 
     ``prints`` has one column ``fingerprint`` of different longs.  More ``blocks`` give more tables with
     longer keys: 6 suit up to some 10^9 fingerprints, 7 or 8 more.
@@ -160,16 +160,15 @@ def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6, together: in
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     value = F.col("fingerprint")
     tables = F.explode(F.array(*(F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(m))) for i, m in enumerate(signed))))
-    every = prints.select("fingerprint", tables.alias("bucket"))
-    large = every.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > together)
-    places = meeting_places("bucket", "fingerprint", "n", together)
-    dealt = every.join(large, "bucket", "left").select("fingerprint", F.explode(places).alias("bucket")).repartition(
-        "bucket").sortWithinPartitions("bucket")
+    every = prints.select(value.alias("member"), tables.alias("group"))
+    large = stored(every.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > together).select(
+        "group", F.ceil(2 * F.col("n") / together).cast("int").alias("parts")), "large-buckets")
+    members = every.join(large, "group", "left").select("group", "member", F.coalesce("parts", F.lit(1)).alias("parts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values, held = [], [], 0
 
-        def links(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        def found(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
             a, b = bucket_links(keys, values, radius)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -180,12 +179,16 @@ def near_links(prints: DataFrame, radius: int = 4, blocks: int = 6, together: in
             if held >= HELD and keys[-1][-1] != keys[0][0]:
                 k, v = np.concatenate(keys), np.concatenate(values)
                 cut = int(np.searchsorted(k, k[-1]))
-                yield links(k[:cut], v[:cut])
+                yield found(k[:cut], v[:cut])
                 keys, values, held = [k[cut:]], [v[cut:]], len(k) - cut
         if held:
-            yield links(np.concatenate(keys), np.concatenate(values))
+            yield found(np.concatenate(keys), np.concatenate(values))
 
-    return dealt.mapInArrow(compare, "a bigint, b bigint")
+    def links(places: DataFrame) -> DataFrame:
+        met = places.select("member", "place").repartition("place").sortWithinPartitions("place")
+        return met.mapInArrow(compare, "a bigint, b bigint")
+
+    return components_within_groups(members, links)
 
 
 def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
@@ -198,7 +201,7 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     signed = stored(fingerprints(docs, id_col, text_col, shingle), "simhash")
     each = stored(signed.groupBy("fingerprint").agg(F.min(id_col).alias("_least")), "simhash")
-    found = connected_components(near_links(each.select("fingerprint"), radius))
+    found = near_components(each.select("fingerprint"), radius)
     rooted = each.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "_least", F.coalesce("root", "fingerprint").alias("_root"))
     least = rooted.groupBy("_root").agg(F.min("_least").alias("component_id"))
