@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from nightdesk.plans.listings import TAGS, race_lines
 from nightdesk.plans.local_races import listing_heading_rows, numbered
 
 
@@ -15,3 +21,27 @@ def test_numbers_and_headings_run_on_from_place_to_place(spark):
         (1, None, "7", True), (2, "Alder", "1", True), (3, "Alder", "2", False), (4, "Birch", "1", True), (5, "Birch", "2", False),
         (6, "Birch II", "1", False), (7, "Cedar", "1", True)]
     assert numbered(table.limit(0), ["place", "office"]).count() == 0
+
+
+@pytest.mark.parametrize("repeat_heading", [False, True])
+def test_lines_run_on_from_section_to_section(spark, repeat_heading):
+    rng = random.Random(4)
+    races = [(report, section, place, rng.choice(["North", "North", "South", None]), rng.choice(["Seat", "", None]), rng.randint(1, 3))
+             for report in ("a", "b") for section in (None, 1, 2, 3, 4, 5) for place in range(rng.randint(1, 4))]
+    want, previous = {}, {}
+    for report, section, place, heading, subhead, n in races:
+        lines = want.setdefault(report, [])
+        if heading and (repeat_heading or previous.get(report) != heading):
+            lines.append(TAGS["heading"] + heading)
+        previous[report] = heading
+        lines += [TAGS["subhead"] + subhead] if subhead else []
+        lines += [f"{section}.{place}.{rank}" for rank in range(1, n + 1)]
+    rows = [(report, (section,), (place,), rank, heading, subhead, None, None, None, f"{section}.{place}.{rank}")
+            for report, section, place, heading, subhead, n in races for rank in range(1, n + 1)]
+    rng.shuffle(rows)
+    frame = spark.createDataFrame(rows, "report string, section struct<at: int>, place struct<at: int>, rank int, heading string, "
+                                  "subhead string, open_seats string, question string, precinct_line string, cand_line string")
+    got = race_lines(frame, TAGS, repeat_heading).groupBy("report").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+    assert {r.report: [tuple(x) for x in r.lines] for r in got.collect()} == {
+        report: list(enumerate(lines, 1)) for report, lines in want.items()}
