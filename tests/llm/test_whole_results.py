@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from nightdesk.llm import compression_language, phrase_index, simhash_groups, surrogates
+from nightdesk.llm import compression_language, fuzzy_lines, phrase_index, simhash_groups, surrogates
 
 CLASHING = "doc_id long, text string, lang string, key string, row string, _key string"
 
@@ -49,6 +49,14 @@ def test_documents_stay_where_no_language_is_known(spark):
     assert compression_language.with_known_language(docs).count() == 2
 
 
+def test_different_lines_with_the_same_hash_both_stay(spark):
+    # Two lines made up so that their 64-bit hashes are equal.
+    lines = ["the coun has met in town to votety board on the budget of a year", "oqvrwagi has met in town to voter{QXFv4? on the budget of a year"]
+    docs = spark.createDataFrame([(n, line) for n, line in enumerate(lines + lines)], "doc_id long, text string")
+    assert docs.selectExpr("xxhash64(text) as h").distinct().count() == 1
+    assert {r.document.id: r.kept for r in fuzzy_lines.kept_lines(docs).collect()} == {0: [0], 1: [0]}
+
+
 def test_columns_with_clashing_names_come_back(spark):
     words = "der die das und nicht auch eine mit dem wir haben heute sehr gut gegessen".split()
     rows = [(i, " ".join(words[i % 7:] + words[:i % 7]) + f" {words[i % 5]}", "de", f"k{i}", f"r{i}", f"_{i}") for i in range(9)]
