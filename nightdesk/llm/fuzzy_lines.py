@@ -181,15 +181,15 @@ def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     there.  Lines of blanks alone aren't compared and aren't listed; documents without a line that stays are missing.
     """
     lines = docs.select(_document(id_col, text_col).alias("document"), F.posexplode(F.split(text_col, "\n")).alias("at", "_line"))
-    # Lines are known by 64 bits, which different lines share once in a great while; a second hash tells these apart,
+    # Lines are known by 64 bits, which different lines share once in a great while; an unrelated hash tells these apart,
     # and both stay.
-    second = F.xxhash64(F.lit(1), "_line")
+    second = F.hash("_line")
     each = lines.where(F.trim("_line") != "").groupBy(F.xxhash64("_line").alias("node")).agg(
         F.min(F.struct(second.alias("hash"), "document", "at")).alias("low"),
         F.min(F.struct(F.bitwise_not(second).alias("hash"), "document", "at")).alias("high"))
     low, high = (F.struct(f"{end}.document", f"{end}.at") for end in ("low", "high"))
     alone = F.col("low.hash") == F.bitwise_not("high.hash")
-    firsts = F.when(alone, F.array(F.struct(F.lit(None).cast("long").alias("apart"), low.alias("first")))).otherwise(F.array(
+    firsts = F.when(alone, F.array(F.struct(F.lit(None).cast("int").alias("apart"), low.alias("first")))).otherwise(F.array(
         F.struct(F.col("low.hash").alias("apart"), low.alias("first")), F.struct(F.bitwise_not("high.hash").alias("apart"), high.alias("first"))))
     rooted = each.select("node", F.inline(firsts)).join(line_components(docs, text_col), "node", "left").groupBy(
         F.coalesce("root", "node").alias("root"), "apart").agg(F.min("first").alias("first"))
