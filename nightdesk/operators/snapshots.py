@@ -147,3 +147,29 @@ def keyed_changes(df: DataFrame, version: str, keys: list[str], values: list[str
         *[F.col(f"_e.old_{v}").alias(f"old_{v}") for v in values],
         *[F.col(f"_e.new_{v}").alias(f"new_{v}") for v in values],
     )
+
+
+def running_totals(df: DataFrame, version: str, keys: list[str], by: list[str], measures: list[str],
+                   versions: DataFrame) -> DataFrame:
+    """Totals of long ``measures`` for each group ``by``, at every version in which one of them changes.
+
+    Only rows that changed between versions are followed: the old row is taken
+    back and the new one added, and a total is the running sum of both.  A row
+    that moves to another group leaves the one and joins the other.  Beside
+    each total, ``<measure>_change`` tells how much it gained or lost.  Groups
+    start from zero; a group whose rows are gone falls back to it.
+
+    ``df`` must hold at most one row per ``(version, *keys, *by)``; null
+    measures count as 0.  ``versions`` has every version, those without rows
+    in ``df`` included.  Changes are summed before the window, which holds
+    one row for each version of a group.
+    """
+    changes = keyed_changes(df, version, [*keys, *by], measures, versions=versions)
+    begun = df.where(F.col(version) == versions.select(F.min(version)).scalar())
+    zero = F.lit(0)
+    moved = begun.select(version, *by, *[F.coalesce(m, zero).alias(m) for m in measures]).union(changes.select(
+        version, *by, *[(F.coalesce(f"new_{m}", zero) - F.coalesce(f"old_{m}", zero)).alias(m) for m in measures]))
+    sums = moved.groupBy(version, *by).agg(*[F.sum(m).alias(f"{m}_change") for m in measures])
+    group = Window.partitionBy(*by).orderBy(version)
+    return sums.where(" or ".join(f"`{m}_change` <> 0" for m in measures)).select(
+        "*", *[F.sum(f"{m}_change").over(group).alias(m) for m in measures])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightdesk.operators.snapshots import distinct_rows, latest_rows, latest_snapshot
+from nightdesk.operators.snapshots import distinct_rows, latest_rows, latest_snapshot, running_totals
 from nightdesk.plans.common import in_state
 from nightdesk.plans.local_races import newest_rows_of_each_feed
 from nightdesk.plans.timeline import CHAMBERS
@@ -86,6 +86,18 @@ def seat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("called") + F.coalesce("idle", F.lit(0))).alias("total"))
 
 
+def topline_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each presidential candidate gained or lost at every snapshot in votes, electoral votes and states, and the new totals.
+
+    Follows the state rows that changed, so a corrected count or a retracted call is taken back from the totals.
+    """
+    wire = wire_results(spark, data_dir)
+    rows = wire.where("officename = 'President' and level = 'state'").select(
+        "snapshot_at", "id", "polid", F.col("votecount").cast("long").alias("votes"), F.col("electwon").cast("long").alias("electoral_votes"),
+        F.col("winner").cast("int").cast("long").alias("states")).repartition("id").distinct()
+    return running_totals(rows, "snapshot_at", ["id"], ["polid"], ["votes", "electoral_votes", "states"], wire.select("snapshot_at"))
+
+
 def state_swing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's presidential margin moved since 2016, and whether the state changed hands."""
     rows = latest_rows(wire_results(spark, data_dir), ["officename", "level", "statepostal", "party", "votecount", "winner"]).where(
