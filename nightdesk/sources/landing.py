@@ -9,6 +9,10 @@ harmless.  Streams watch the markers, so they only ever see versions whose rows
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,30 +31,61 @@ ROUND_MARKER_SCHEMA = T.StructType(
 # Marker times keep microseconds, so they match the landed rows exactly.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: Hashes of repeated rows that every task may hold; with more of them, all rows are shuffled to keep each once.
+HELD_HASHES = 4_000_000
+#: Versions whose files a task writes side by side; it sorts the rows of further ones.
+OPEN_FILES = 32
+
 
 def _id(col: str):
     return F.format_string("v%020d", F.unix_micros(col))
 
 
-def _land(rows: DataFrame, root: str, key: str, time_col: str, batch_versions: DataFrame) -> None:
-    """Write rows into ``data/<key>=.../batch=<new batch>``, then append this batch's markers.
+def _once(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Every distinct row once; only rows whose ``_hash`` is among the repeated ``hashes`` are shuffled.
 
-    Rows are rebalanced by version: a small one becomes one file, and a large
-    one is split over several tasks.  Marker counts are read back from the written partitions
+    Equal rows have equal hashes, so a row with a hash of its own has no copy.
+    """
+    if hashes.count() > HELD_HASHES:
+        return rows.distinct().drop("_hash")
+    single = rows.join(F.broadcast(hashes), "_hash", "left_anti")
+    copied = rows.join(F.broadcast(hashes), "_hash", "left_semi").distinct()
+    return single.unionByName(copied).drop("_hash")
+
+
+@contextmanager
+def _open_files(spark: SparkSession) -> Iterator[None]:
+    """Lets tasks write several versions side by side, so that whole rows need not be sorted by version first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _land(rows: DataFrame, root: str, key: str, time_col: str, row_key: list[str]) -> None:
+    """Write rows into ``data/<key>=.../batch=<new batch>``, repeats once, then append this batch's markers.
+
+    Tasks write the rows they read, so a large delivery is not moved between
+    them; repeats are found by a hash of ``row_key``, columns in which equal
+    rows agree.  Marker counts are read back from the written partitions
     (partition columns only, so from file metadata).
     """
     spark = rows.sparkSession
     batch = new_batch()
-    (
-        rows.withColumn("batch", F.lit(batch))
-        .hint("rebalance", key)
-        .write.mode("append")
-        .partitionBy(key, "batch")
-        .parquet(f"{root}/data")
-    )
+    hashed = rows.withColumn("_hash", F.xxhash64(*row_key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landing = _once(hashed, repeated).withColumns({key: _id(time_col), "batch": F.lit(batch)})
+        with _open_files(spark):
+            landing.write.mode("append").partitionBy(key, "batch").parquet(f"{root}/data")
+    finally:
+        repeated.unpersist()
     written = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data").select(key, "batch")
     written = written.where(F.col("batch") == batch)
-    ids = batch_versions.distinct().select(_id(time_col).alias(key), time_col)
+    ids = rows.select(time_col).distinct().select(_id(time_col).alias(key), time_col)
     markers = written.join(F.broadcast(ids), key).groupBy(time_col, key, "batch").agg(
         F.count(F.lit(1)).alias("rows"))
     markers.coalesce(1).write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
@@ -59,8 +94,7 @@ def _land(rows: DataFrame, root: str, key: str, time_col: str, batch_versions: D
 
 def land_wire(wire: DataFrame, root: str) -> None:
     """Land wire snapshots (repeats once) in a new batch, then one marker per snapshot."""
-    rows = wire.distinct().withColumn("snapshot_id", _id("snapshot_at"))
-    _land(rows, root, "snapshot_id", "snapshot_at", wire.select("snapshot_at"))
+    _land(wire, root, "snapshot_id", "snapshot_at", ["snapshot_at", "id"])
 
 
 def land_state_feed(lines: DataFrame, root: str) -> None:
@@ -68,8 +102,8 @@ def land_state_feed(lines: DataFrame, root: str) -> None:
 
     A round is landed whole, after all of its files were fetched.
     """
-    rows = lines.select("fetched_at", "feed", "line_no", "line").distinct().withColumn("round_id", _id("fetched_at"))
-    _land(rows, root, "round_id", "fetched_at", lines.select("fetched_at"))
+    rows = lines.select("fetched_at", "feed", "line_no", "line")
+    _land(rows, root, "round_id", "fetched_at", ["fetched_at", "feed", "line_no"])
 
 
 def newest_batches(markers: DataFrame, *key: str) -> DataFrame:
