@@ -39,7 +39,8 @@ def wire_batch_handler(spark: SparkSession, landing_root: str, publish_root: str
         data = spark.read.option("basePath", f"{landing_root}/data").parquet(f"{landing_root}/data")
         rows = data.join(F.broadcast(new.select("snapshot_id", "batch")), ["snapshot_id", "batch"], "left_semi").drop(
             "snapshot_id", "batch")
-        publish_new(refresh.national_projection(rows), refresh.NATIONAL_COLUMNS, publish_root, refresh.with_national_rows)
+        publish_new(refresh.national_projection(rows), refresh.NATIONAL_COLUMNS, publish_root, refresh.with_national_rows,
+                    distinct=True)
 
     return handle
 
